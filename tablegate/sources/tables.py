@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablegate.sources.store import TableStore
+
 from tablegate.functions.columns import ts_lit
 
 # Qualified catalog names of the airline tables and their file names in a feed folder.
@@ -65,6 +67,52 @@ def cast_to_schema(df: DataFrame, schema: StructType, fill: dict | None = None)
     return df.select(*out)
 
 
+# Declared schemas of the airline tables, as written by the setup job.
+FLIGHTS_DDL = (
+    "flight_id string, departure_airport string, arrival_airport string, scheduled_departure timestamp_ntz, "
+    "actual_departure timestamp_ntz, scheduled_arrival timestamp_ntz, actual_arrival timestamp_ntz, "
+    "aircraft_type string, status string, delay_minutes int, delay_reason string, passengers_boarded int, "
+    "capacity int, load_date timestamp_ntz"
+)
+RESERVATIONS_DDL = (
+    "booking_id string, flight_id string, customer_id bigint, booking_date timestamp_ntz, cabin_class string, "
+    "ticket_price decimal(10,2), ancillary_revenue decimal(8,2), check_in_status string, "
+    "baggage_weight_kg decimal(5,1), is_member boolean, load_date timestamp_ntz"
+)
+MEMBERS_DDL = (
+    "customer_id bigint, member_since date, tier string, points_balance bigint, lifetime_miles bigint, "
+    "preferred_seat string, email_opted_in boolean, load_date timestamp_ntz"
+)
+ROUTES_DDL = "route_id bigint, origin string, destination string, distance_km int, avg_duration_min int"
+
+
+def ddl_schema(ddl: str) -> StructType:
+    """A StructType from a DDL column list."""
+    return StructType.fromDDL(ddl)
+
+
+def replace_table(store: TableStore, df: DataFrame, name: str, schema: StructType) -> DataFrame:
+    """Create the namespace if absent, then create or replace ``name`` typed as ``schema``.
+
+    The new content is written as a new version and the view is swapped to it,
+    so readers never see a half-written table; the table is read back.
+    """
+    version = store.write_version(name, cast_to_schema(df, schema))
+    store.publish(name, version)
+    return store.read(name)
+
+
+def append_rows(store: TableStore, batch: DataFrame, name: str, fill: dict | None = None) -> DataFrame:
+    """Append ``batch`` to ``name``, matching columns by name (case ignored) and casting to its types.
+
+    Columns missing from the batch take the Column in ``fill`` (such as a load
+    stamp) or NULL.  Existing rows are unchanged and nothing is deduplicated.
+    """
+    target = store.read(name)
+    store.append(name, cast_to_schema(batch, target.schema, fill))
+    return store.read(name)
+
+
 def stamp_load_date(df: DataFrame, as_of, column: str = "load_date") -> DataFrame:
     """Give every row the load time ``as_of`` in ``column`` when the column is omitted or NULL."""
     stamp = ts_lit(as_of)

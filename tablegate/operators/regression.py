@@ -12,13 +12,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.checks import CHECK_RESULTS_SCHEMA, FAIL, PASS, q
 from tablegate.functions.columns import pct
 from tablegate.operators.release import count_rule
-from tablegate.sources.catalog import column_catalog
 
 
 @dataclass
@@ -79,7 +79,11 @@ def measure_status(base: Column, cand: Column, tolerance: float, absolute: bool)
 
 
 def side_summary(df: DataFrame, category: str | None, measures: list[Measure], null_columns: list[str]) -> DataFrame:
-    """One row per category value with every partial aggregate of one side."""
+    """One row per category value with every partial aggregate of one side.
+
+    The summary is small (one row per category value); callers that read it in
+    several branches persist it so each side is scanned once.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, m in enumerate(measures):
         aggs += [build().alias(f"_m{i}_{k}") for k, build in m.partials.items()]
@@ -159,9 +163,33 @@ def schema_diff_catalogs(base_cols: DataFrame, cand_cols: DataFrame, keys: list[
     )
 
 
+SCHEMA_DIFF_DDL = "column_name string, base_type string, cand_type string, change string"
+
+
+def schema_diff_rows(base: DataFrame, cand: DataFrame) -> list[tuple]:
+    """Schema differences of two DataFrames, computed from their schemas alone (no job runs)."""
+    def types(df: DataFrame) -> dict[str, str]:
+        out: dict[str, str] = {}
+        for f in df.schema.fields:
+            out.setdefault(f.name.lower(), f.dataType.simpleString())
+        return out
+
+    b, c = types(base), types(cand)
+    rows = []
+    for name in list(b) + [n for n in c if n not in b]:
+        bt, ct = b.get(name), c.get(name)
+        if ct is None:
+            rows.append((name, bt, None, "MISSING_IN_CAND"))
+        elif bt is None:
+            rows.append((name, None, ct, "EXTRA_IN_CAND"))
+        elif bt.replace(" ", "").upper() != ct.replace(" ", "").upper():
+            rows.append((name, bt, ct, "TYPE_CHANGED"))
+    return rows
+
+
 def schema_diff(spark: SparkSession, base: DataFrame, cand: DataFrame) -> DataFrame:
-    """Columns on one side only, or retyped, between two DataFrames' schemas."""
-    return schema_diff_catalogs(column_catalog(spark, {"base": base}), column_catalog(spark, {"cand": cand}))
+    """Columns on one side only, or retyped, between two DataFrames' schemas (case ignored)."""
+    return spark.createDataFrame(schema_diff_rows(base, cand), SCHEMA_DIFF_DDL)
 
 
 def estate_schema_drift(inventory: DataFrame, base_env: str = "PROD", cand_env: str = "UAT") -> DataFrame:
@@ -297,8 +325,8 @@ def compare_environments(base: DataFrame, cand: DataFrame, table_name: str, cate
     is scanned once (one grouped summary per side).
     """
     measures = measures or flight_measures()
-    bs = side_summary(base, category, measures, [])
-    cs = side_summary(cand, category, measures, [])
+    bs = side_summary(base, category, measures, []).persist(StorageLevel.MEMORY_AND_DISK)
+    cs = side_summary(cand, category, measures, []).persist(StorageLevel.MEMORY_AND_DISK)
     totals = side_totals(bs, measures, [], "b_").crossJoin(side_totals(cs, measures, [], "c_"))
     n_base, n_cand = len(base.columns), len(cand.columns)
     rows = [
@@ -329,8 +357,8 @@ def regression_suite(spark: SparkSession, base: DataFrame, cand: DataFrame, tabl
     A table compared with itself yields only PASS rows.
     """
     shared = shared_columns(base, cand)
-    bs = side_summary(base, category, [], [s[1] for s in shared])
-    cs = side_summary(cand, category, [], [s[2] for s in shared])
+    bs = side_summary(base, category, [], [s[1] for s in shared]).persist(StorageLevel.MEMORY_AND_DISK)
+    cs = side_summary(cand, category, [], [s[2] for s in shared]).persist(StorageLevel.MEMORY_AND_DISK)
     totals = side_totals(bs, [], [s[1] for s in shared], "b_").crossJoin(side_totals(cs, [], [s[2] for s in shared], "c_"))
     rows = [
         _check_row(table_name, "row_count", None, F.col("c_rows"), F.col("b_rows"), row_tol,
@@ -341,12 +369,11 @@ def regression_suite(spark: SparkSession, base: DataFrame, cand: DataFrame, tabl
         status = F.when(b.isNull() & c.isNull(), F.lit(PASS)).otherwise(_diff_status(c - b, null_tol))
         rows.append(_check_row(table_name, "null_rate", name, c, b, null_tol, status, "NULL percent"))
     parts = [totals.select(F.inline(F.array(*rows)))]
-    diff = schema_diff(spark, base, cand).collect()
+    diff = schema_diff_rows(base, cand)
     if diff:
         schema_rows = [
-            (table_name, f"schema:{d.change}", d.column_name, None, None, None, FAIL,
-             f"base {d.base_type}, candidate {d.cand_type}")
-            for d in diff
+            (table_name, f"schema:{change}", name, None, None, None, FAIL, f"base {bt}, candidate {ct}")
+            for name, bt, ct, change in diff
         ]
         parts.insert(0, spark.createDataFrame(schema_rows, CHECK_RESULTS_SCHEMA))
     s = shares(bs, cs)

@@ -367,3 +367,31 @@ SELECT table_name, count(*)::BIGINT AS bindings, count(CASE WHEN NOT has_result
             THEN 'NO_GO' ELSE 'GO' END AS verdict
 FROM scored GROUP BY table_name
 """
+
+
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch freshness of every monitored airline table at 2026-06-12, stale beyond 25 hours.
+
+    A silent feed sends nothing for a stream to react to, so this report runs
+    on a schedule: per table the newest load, its age, whole hours of silence
+    and whether it is stale.
+    """
+    from functools import reduce
+
+    from tablegate.streaming.windows import freshness_now
+
+    parts = [
+        freshness_now(df, MONITOR_AS_OF, "load_date", 90000).select(F.lit(name).alias("table_name"), "*")
+        for name, df in monitored_tables(spark, folder).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, max(load_date)::TIMESTAMP AS newest, "
+    f"datesub('second', max(load_date), TIMESTAMP '2026-06-12 00:00:00')::BIGINT AS age_seconds, "
+    f"floor(datesub('second', max(load_date), TIMESTAMP '2026-06-12 00:00:00') / 3600)::BIGINT AS silent_hours, "
+    f"coalesce(datesub('second', max(load_date), TIMESTAMP '2026-06-12 00:00:00') > 90000, true) AS stale FROM {file}"
+    for name, file in [("ops.flights", "flights"), ("sales.reservations", "reservations"),
+                       ("loyalty.members", "members"), ("uat.flights", "flights_uat")]
+)

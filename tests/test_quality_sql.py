@@ -22,6 +22,7 @@ CASES = [
     (quality.daily_quality_digest, quality.DAILY_QUALITY_DIGEST_SQL),
     (quality.metric_breach_history, quality.METRIC_BREACH_HISTORY_SQL),
     (quality.estate_release_gate, quality.ESTATE_RELEASE_GATE_SQL),
+    (quality.feed_freshness, quality.FEED_FRESHNESS_SQL),
     (release.baseline_count_check, release.BASELINE_COUNT_CHECK_SQL),
     (release.required_columns_check, release.REQUIRED_COLUMNS_CHECK_SQL),
     (release.primary_key_check, release.PRIMARY_KEY_CHECK_SQL),

@@ -226,7 +226,7 @@ def profile_checks(df: DataFrame, key: str | None = None, required: list[tuple[s
         for c in numeric_columns(df)
     ]
     checks += [
-        Check("span_days", c, span_days(F.min(q(c)), F.max(q(c))), always_pass, expected=None, tolerance=None,
+        Check("span_days", c, span_days(F.min(q(c)), F.max(q(c))), always_pass,
               detail="days from earliest to latest value")
         for c in temporal_columns(df)
     ]

@@ -169,7 +169,7 @@ def _profile_sql() -> str:
         for c in FLIGHT_NUMERIC
     ]
     parts += [
-        f"SELECT 'span_days', '{c}', (max({c})::DATE - min({c})::DATE)::DOUBLE, NULL, NULL, 'PASS', "
+        f"SELECT 'span_days', '{c}', (max({c})::DATE - min({c})::DATE)::DOUBLE, 0.0, 0.0, 'PASS', "
         f"'days from earliest to latest value' FROM flights"
         for c in FLIGHT_TEMPORAL
     ]

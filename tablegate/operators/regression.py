@@ -12,7 +12,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,7 +81,8 @@ def side_summary(df: DataFrame, category: str | None, measures: list[Measure], n
     """One row per category value with every partial aggregate of one side.
 
     The summary is small (one row per category value); callers that read it in
-    several branches persist it so each side is scanned once.
+    several branches checkpoint it to the shared folder, so each side is
+    scanned once and nothing stays cached.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, m in enumerate(measures):
@@ -322,11 +322,11 @@ def compare_environments(base: DataFrame, cand: DataFrame, table_name: str, cate
     """Side-by-side checks: row count, column count, each aggregate and each category share.
 
     ``expected`` is the base value and ``observed`` the candidate's.  Each side
-    is scanned once (one grouped summary per side).
+    is scanned once, eagerly, into a checkpointed grouped summary.
     """
     measures = measures or flight_measures()
-    bs = side_summary(base, category, measures, []).persist(StorageLevel.MEMORY_AND_DISK)
-    cs = side_summary(cand, category, measures, []).persist(StorageLevel.MEMORY_AND_DISK)
+    bs = side_summary(base, category, measures, []).checkpoint()
+    cs = side_summary(cand, category, measures, []).checkpoint()
     totals = side_totals(bs, measures, [], "b_").crossJoin(side_totals(cs, measures, [], "c_"))
     n_base, n_cand = len(base.columns), len(cand.columns)
     rows = [
@@ -357,8 +357,8 @@ def regression_suite(spark: SparkSession, base: DataFrame, cand: DataFrame, tabl
     A table compared with itself yields only PASS rows.
     """
     shared = shared_columns(base, cand)
-    bs = side_summary(base, category, [], [s[1] for s in shared]).persist(StorageLevel.MEMORY_AND_DISK)
-    cs = side_summary(cand, category, [], [s[2] for s in shared]).persist(StorageLevel.MEMORY_AND_DISK)
+    bs = side_summary(base, category, [], [s[1] for s in shared]).checkpoint()
+    cs = side_summary(cand, category, [], [s[2] for s in shared]).checkpoint()
     totals = side_totals(bs, [], [s[1] for s in shared], "b_").crossJoin(side_totals(cs, [], [s[2] for s in shared], "c_"))
     rows = [
         _check_row(table_name, "row_count", None, F.col("c_rows"), F.col("b_rows"), row_tol,

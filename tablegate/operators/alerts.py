@@ -129,7 +129,7 @@ def breach_runs(results: DataFrame, rules: DataFrame, bucket: str = "day") -> Da
         .distinct()
         .join(rule_thresholds(rules), "binding_id", "inner")
         .withColumn("_breach", F.col("value") > F.col("threshold"))
-        .withColumn("_bucket", F.date_trunc(bucket, F.col("measured_at")))
+        .withColumn("_bucket", F.to_date("measured_at") if bucket == "day" else F.date_trunc(bucket, F.col("measured_at")))
         .withColumn("_calm", F.when(F.col("_breach"), 0).otherwise(1))
     )
     per_bucket = rows.groupBy("binding_id", "_bucket").agg(F.sum("_calm").alias("_bucket_calm"))

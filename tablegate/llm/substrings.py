@@ -12,7 +12,6 @@ becomes a level; levels of equal size merge, so there are never more than about
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 
@@ -29,6 +28,8 @@ _POSITION_BITS = np.uint64(34)
 _POSITION = np.uint64((1 << 34) - 1)
 # Filter of the contexts that matter: always 8 MB.
 FILTER_BITS = 26
+# Anchors that a task holds, 16 bytes each, to combine equal ones before they are dealt out.
+COMBINED_ANCHORS = 500_000
 # Contexts with one anchor that are compared in one task.
 GROUP_CONTEXTS = 50_000
 
@@ -63,6 +64,15 @@ def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
 
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """Equal contexts as one row with their number, so that a text with very many copies is not sent for each of them."""
+    gram, context = (np.concatenate(x) for x in zip(*parts))
+    order = np.lexsort((context, gram))
+    gram, context = gram[order], context[order]
+    new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (context[1:] != context[:-1])]))
+    return pa.RecordBatch.from_arrays([_signed(gram[new]), _signed(context[new]), pa.array(np.diff(np.append(new, len(gram))))], ["gram", "context", "n"])
+
+
 class SuffixIndex:
     """A family of sparse suffix arrays: tables of ``gram, context, n``, bucketed and sorted by ``gram``.
 
@@ -91,11 +101,17 @@ class SuffixIndex:
         length, gram = self.length, self.gram
 
         def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, rows = [], 0
             for _, texts in chunks(batches):
-                *_, grams, contexts = anchors(Texts(texts), length, gram)
-                yield pa.RecordBatch.from_arrays([_signed(grams), _signed(contexts)], ["gram", "context"])
-
-        new = self._array(docs.select("text").mapInArrow(sampled, "gram long, context long").withColumn("n", F.lit(1).cast("long")))
+                held.append(anchors(Texts(texts), length, gram)[3:])
+                rows += len(held[-1][0])
+                if rows > COMBINED_ANCHORS:
+                    yield _counted(held)
+                    held, rows = [], 0
+            if rows:
+                yield _counted(held)
+
+        new = self._array(docs.select("text").mapInArrow(sampled, "gram long, context long, n long"))
         suffixes = self.spark.table(new)
         found = suffixes.groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1").select("gram")
         for _, level in self.levels:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablegate.session import scratch_path
 
 # Texts handled together in one numpy pass, in bytes; a longer text is a chunk of its own.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -80,7 +80,7 @@ class RangeHashes:
     """64-bit hashes of any range of a sequence of values; equal ranges have equal hashes wherever they stand."""
 
     def __init__(self, values: np.ndarray):
-        power, self.inverse = _powers(max(22, int(len(values)).bit_length()))
+        power, self.inverse = _powers(max(21, int(len(values)).bit_length()))
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * power[: len(values)], out=self.sums[1:])
 

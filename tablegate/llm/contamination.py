@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.filters import bit_filter, passes
-from tablegate.llm.texts import Texts, chunks, row_key, windows
+from tablegate.llm.texts import Texts, chunks, row_key, staged, windows
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l litre litres liter liters "
@@ -108,6 +108,7 @@ def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_
     sizes = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("size"))
     keyed = docs.select(F.struct("doc_id", row_key("doc_id", "text").alias("row")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     met = template_runs(keyed, run_words, passing).join(asked, "run").withColumn("shift", F.col("at") - F.col("item_at"))
+    met = staged(met, "question-runs")
     # The same question may stand in a text several times, with other values; each standing is judged by itself.
     standing = ["key", "item_id", "shift"]
     counted = met.groupBy(standing).agg(F.count_distinct("item_at").alias("n_runs"))

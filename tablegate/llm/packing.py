@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm.texts import chunks, with_text
+from tablegate.llm.texts import slices, with_text
 from tablegate.llm.tokens import encoder
 from tablegate.session import work_root
 
@@ -27,18 +27,21 @@ GROUP_PIECES = 60_000
 def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """The pieces of every document: ``doc_id, piece, start, length, ids_crc32``; ``end_id`` closes each document."""
     docs = with_text(docs)
-    width, end = 4 * capacity, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in chunks(batches):
-            rows = []
-            for row, text in enumerate(texts):
-                ids = encoder(tokenizer).encode(text) + end
-                for k in range(0, len(ids), width):
-                    piece = ids[k : k + width]
-                    rows.append((row, k // width, k // 4, len(piece) // 4, zlib.crc32(piece)))
-            row, piece, start, length, crc = np.array(rows, np.int64).T
-            columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc)]
+        for part in slices(batches):
+            ids, first = encoder(tokenizer).encode(part.column("text"))
+            ids = np.insert(ids, first[1:], np.uint32(end_id))
+            begin = first[:-1] + np.arange(part.num_rows)
+            stop = first[1:] + np.arange(1, part.num_rows + 1)
+            n = -(-(stop - begin) // capacity)
+            row = np.repeat(np.arange(part.num_rows), n)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            start = piece * capacity
+            length = np.minimum(capacity, (stop - begin)[row] - start)
+            data, at = memoryview(ids.astype("<u4", copy=False)).cast("B"), 4 * (begin[row] + start)
+            crc = [zlib.crc32(data[a:b]) for a, b in zip(at.tolist(), (at + 4 * length).tolist())]
+            columns = [part.column("doc_id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(start), pa.array(length), pa.array(crc, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")

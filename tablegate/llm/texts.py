@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,22 +39,25 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Slices of the batches with about ``CHUNK_BYTES`` of text each, and their texts."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``CHUNK_BYTES`` of text each."""
     for batch in batches:
         size = np.cumsum(np.asarray(_lengths(batch.column(column))))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(size, before + CHUNK_BYTES, "right")))
-            part = batch.slice(start, stop - start)
-            yield part, text_bytes(part.column(column))
+            yield batch.slice(start, stop - start)
             start = stop
 
 
-def _lengths(column: pa.Array) -> np.ndarray:
-    import pyarrow.compute as pc
+def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The slices with their texts as bytes."""
+    for part in slices(batches, column):
+        yield part, text_bytes(part.column(column))
 
+
+def _lengths(column: pa.Array) -> np.ndarray:
     return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False)
 
 

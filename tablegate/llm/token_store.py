@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.texts import chunks, mix, with_text
+from tablegate.llm.texts import mix, slices, with_text
 from tablegate.llm.tokens import encoder
 
 HEADER = "<qII"
@@ -37,13 +37,13 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_b
     kind = f"<u{id_bytes}"
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in chunks(batches):
-            out = []
-            for key, text in zip(part.column("doc_id").to_pylist(), texts):
-                ids = np.frombuffer(encoder(tokenizer).encode(text), "<u4")
-                if len(ids) and ids.max() >> 8 * id_bytes:
-                    raise ValueError(f"an id needs more than {id_bytes} bytes")
-                out.append(struct.pack(HEADER, key or 0, len(ids) + 1, key is None) + ids.astype(kind).tobytes())
+        for part in slices(batches):
+            ids, first = encoder(tokenizer).encode(part.column("text"))
+            if len(ids) and ids.max() >> 8 * id_bytes:
+                raise ValueError(f"an id needs more than {id_bytes} bytes")
+            data = ids.astype(kind).tobytes()
+            keys, first = part.column("doc_id").to_pylist(), first.tolist()
+            out = [struct.pack(HEADER, key or 0, b - a + 1, key is None) + data[a * id_bytes : b * id_bytes] for key, a, b in zip(keys, first, first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     # The line separator of the text writer is the end id, which closes each record.

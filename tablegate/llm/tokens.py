@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Words remembered by each worker process, about 40 MB; beyond that it starts anew.
-REMEMBERED = 200_000
+# Words remembered by each worker process, about 150 MB; beyond that it keeps those of the texts at hand.
+REMEMBERED = 800_000
+_NO_MARKS = {ord(c): None for c in " .,"}
 
 
 class WordEncoder:
@@ -25,21 +29,79 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self._ids(["a b", "\n\ta  b "]) != [self._ids(["a"])[0] + self._ids(["b"])[0]] * 2:
             raise ValueError(f"{path} keeps white space; texts cannot be encoded word by word")
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
+        # Ids that end a word, if the vocabulary marks them; they cut the ids of many words encoded as one text.
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+        self.simple = self._without_pattern(path)
+
+    def _without_pattern(self, path: str):
+        """The same vocabulary for words known to be single pieces, which then needs no pattern to find pieces."""
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+        simple = Tokenizer.from_file(path)
+        simple.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        simple.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        probe = "Plain WORDS été Straße , and marks ."
+        return simple if simple.encode(probe, add_special_tokens=False).ids == self._ids([probe])[0] else self.tokenizer
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
+    def _each(self, words: list[str]) -> None:
+        for w, ids in zip(words, self._ids(words) if words else ()):
+            self.known[w] = np.array(ids, "<u4").tobytes()
+
+    def _together(self, words: list[str], spelled: list[str], pieces: list[int]) -> None:
+        """Encodes words as one text, ``spelled`` with spaces between their ``pieces``, which is far faster."""
+        text = " ".join(spelled)
+        letters = text.translate(_NO_MARKS)
+        if not text or not (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
+            return self._each(words)  # letters that turn into several characters may be cut there
+        ids = np.array(self.simple.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        end = np.flatnonzero(self.last[ids]) + 1
+        if len(end) != sum(pieces):  # a vocabulary that does not mark the ends of words
+            return self._each(words)
+        data, at, known = ids.tobytes(), 0, self.known
+        for w, b in zip(words, (4 * end[np.cumsum(pieces) - 1]).tolist()):
+            known[w] = data[at:b]
+            at = b
+
+    def _learn(self, new: list[str]) -> None:
+        """Letters are one piece, and a point or comma after them another; other words are encoded one by one."""
+        words, spelled, pieces, rest = [], [], [], []
+        for w in new:
+            if w.isalpha():
+                words.append(w)
+                spelled.append(w)
+                pieces.append(1)
+            elif w[-1] in ".," and w[:-1].isalpha():
+                words.append(w)
+                spelled.append(f"{w[:-1]} {w[-1]}")
+                pieces.append(2)
+            else:
+                rest.append(w)
+        self._together(words, spelled, pieces)
+        self._each(rest)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after another, and where each text's begin, with the total at the end."""
+        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        encoded = words.flatten().dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        new = list({w for w in words if w not in known})
-        for w, ids in zip(new, self._ids([w.decode() for w in new]) if new else ()):
-            known[w] = np.array(ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+            self.known = {"": b""} | {w: self.known[w] for w in distinct if w in self.known}
+        self._learn([w for w in distinct if w not in self.known])
+        found = [self.known[w] for w in distinct]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        offset = np.concatenate([[0], np.cumsum(size)])
+        lists = pa.LargeListArray.from_arrays(pa.array(offset), pa.array(np.frombuffer(b"".join(found), "<u4")))
+        at = encoded.indices.to_numpy()
+        before = np.concatenate([[0], np.cumsum(size[at])])
+        first = words.offsets.to_numpy() - words.offsets[0].as_py()
+        return lists.take(encoded.indices).flatten().to_numpy(), before[first]
 
 
 @lru_cache(maxsize=1)

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tablegate.llm import packing, token_store
@@ -36,8 +37,10 @@ def crc(ids):
 
 def test_word_by_word_equals_whole_text(vocabulary, plain):
     encoder = WordEncoder(vocabulary)
-    for text in TEXTS:
-        assert np.frombuffer(encoder.encode((text or "").encode()), "<u4").tolist() == plain(text)
+    texts = [*TEXTS, "Some, words. word.. .word a.b c,d; a., ., क़ ABC. İ.", "some İ words"]
+    for _ in range(2):
+        ids, first = encoder.encode(pa.array([" x", *texts])[1:])
+        assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [plain(t) for t in texts]
 
 
 def test_vocabulary_that_keeps_spaces_is_refused():

@@ -60,13 +60,13 @@ def _measure(texts: list[bytes], rules: RepetitionRules) -> dict[str, np.ndarray
     salt = mix(np.arange(1, flat.n + 1, dtype=np.uint64))
     points = np.concatenate([[0], np.cumsum((flat.data & 0xC0) != 0x80)])
     chars = points[end] - points[start]
-    per_doc = lambda weights, where: np.bincount(where, weights, flat.n).astype(np.int64)
+    per_doc = lambda weights, where: np.bincount(where, weights, flat.n).astype(np.int64)
     word_chars = per_doc(chars, doc)
     symbols = np.concatenate([[0], np.cumsum(SYMBOLS[flat.data])])
 
     words = flat.hashes(start, end)
     out = {"n_words": n_words, "word_chars": word_chars, "n_symbols": symbols[flat.end] - symbols[flat.start]}
-    share = lambda covered: per_doc(chars * covered, doc) / np.maximum(word_chars, 1)
+    share = lambda covered: per_doc(chars * covered, doc) / np.maximum(word_chars, 1)
     for n in dict.fromkeys([rules.repeat_window, *(n for n, _ in rules.run_shares)]):
         runs = windows(words, n)
         whole = doc[: len(runs)] == doc[n - 1 :] if len(runs) else np.zeros(0, bool)

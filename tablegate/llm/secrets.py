@@ -109,7 +109,7 @@ def candidate_rules(postings: DataFrame, rules: dict[str, list[list[frozenset[st
     held = postings.groupBy("row").agg(F.collect_set("trigram").alias("held"))
 
     def satisfied(query) -> Column:
-        some = lambda sets: reduce(Column.__or__, (F.size(F.array_except(F.array(*map(F.lit, sorted(s))), "held")) == 0 for s in sets))
+        some = lambda sets: reduce(Column.__or__, (F.size(F.array_except(F.array(*map(F.lit, sorted(s))), "held")) == 0 for s in sets))
         return reduce(Column.__and__, map(some, query))
 
     kinds = F.array_compact(F.array(*(F.when(satisfied(q), F.lit(kind)) for kind, q in rules.items())))

@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words remembered by each worker process, about 150 MB; beyond that it keeps those of the texts at hand.
-REMEMBERED = 800_000
+# Words remembered by each worker process, about 60 MB; beyond that it keeps those that were met again lately.
+REMEMBERED = 300_000
+LATELY = 12
 _NO_MARKS = {ord(c): None for c in " .,"}
 
 
@@ -30,26 +31,33 @@ class WordEncoder:
         if self._ids(["a b", "\n\ta  b "]) != [self._ids(["a"])[0] + self._ids(["b"])[0]] * 2:
             raise ValueError(f"{path} keeps white space; texts cannot be encoded word by word")
         self.known: dict[str, bytes] = {"": b""}
+        self.again: list[set[str]] = []
         # Ids that end a word, if the vocabulary marks them; they cut the ids of many words encoded as one text.
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-        self.simple = self._without_pattern(path)
+        # The same vocabulary for words known to be single pieces, which then needs no pattern to find pieces.
+        from tokenizers import normalizers, pre_tokenizers
 
-    def _without_pattern(self, path: str):
-        """The same vocabulary for words known to be single pieces, which then needs no pattern to find pieces."""
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
-
-        simple = Tokenizer.from_file(path)
-        simple.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
-        simple.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        probe = "Plain WORDS été Straße , and marks ."
-        return simple if simple.encode(probe, add_special_tokens=False).ids == self._ids([probe])[0] else self.tokenizer
+        whole = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        simple = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]), pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        self.whole, self.simple = whole, simple
+        probe = ["Plain WORDS été Straße , and marks ."]
+        if self._pieces(probe[0]) != self._ids(probe)[0]:
+            self.simple = whole
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _pieces(self, text: str) -> list[int]:
+        """The ids of single pieces with spaces between them."""
+        self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.simple
+        try:
+            return self._ids([text])[0]
+        finally:
+            self.tokenizer.normalizer, self.tokenizer.pre_tokenizer = self.whole
+
     def _each(self, words: list[str]) -> None:
         for w, ids in zip(words, self._ids(words) if words else ()):
             self.known[w] = np.array(ids, "<u4").tobytes()
@@ -60,7 +68,7 @@ class WordEncoder:
         letters = text.translate(_NO_MARKS)
         if not text or not (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
             return self._each(words)  # letters that turn into several characters may be cut there
-        ids = np.array(self.simple.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ids = np.array(self._pieces(text), "<u4")
         end = np.flatnonzero(self.last[ids]) + 1
         if len(end) != sum(pieces):  # a vocabulary that does not mark the ends of words
             return self._each(words)
@@ -91,9 +99,12 @@ class WordEncoder:
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         encoded = words.flatten().dictionary_encode()
         distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
-            self.known = {"": b""} | {w: self.known[w] for w in distinct if w in self.known}
-        self._learn([w for w in distinct if w not in self.known])
+        new = [w for w in distinct if w not in self.known]
+        self.again = [*self.again[1 - LATELY :], set(distinct).difference(new)]
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known = {"": b""} | {w: self.known[w] for w in set().union(*self.again)}
+            self.again = self.again[-1:]
+        self._learn(new)
         found = [self.known[w] for w in distinct]
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         offset = np.concatenate([[0], np.cumsum(size)])

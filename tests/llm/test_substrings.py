@@ -21,8 +21,8 @@ def slow_cleaning(texts, length):
 
 def made_up_texts():
     rng = random.Random(6)
-    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randrange(1, 6)))
-    plain = lambda n: " ".join(word() for _ in range(n))
+    word = lambda: "".join(rng.choice("abcdeé") for _ in range(rng.randrange(1, 6)))
+    plain = lambda n: " ".join(word() for _ in range(n))
     passages = [plain(rng.randrange(5, 60)) for _ in range(8)]
     texts = [None, "", "x", "a" * 500, "ab" * 130, "a" * 49, "a" * 51]
     for _ in range(60):

@@ -57,7 +57,7 @@ def test_packed_sequences_hold_every_piece_once(spark, vocabulary, plain):
     for i, t in [*enumerate(TEXTS), (None, "no id"), (1, "")]:
         ids = [*plain(t), 1]
         expected += [(i, k // 4096, k, len(ids[k : k + 4096]), crc(ids[k : k + 4096])) for k in range(0, len(ids), 4096)]
-    key = lambda r: tuple(-1 if v is None else v for v in r)
+    key = lambda r: tuple(-1 if v is None else v for v in r)
     assert sorted((tuple(r)[:5] for r in rows), key=key) == sorted(expected, key=key)
     for s in {r.sequence_id for r in rows}:
         at = 0
@@ -94,7 +94,7 @@ def test_store_round_trip(spark, vocabulary, plain):
     token_store.write_shards(docs, f"{folder}/shards", vocabulary, end_id=2, shard_text_bytes=4000)
     token_store.write_index(token_store.read_records(spark, f"{folder}/shards"), f"{folder}/index")
     found = token_store.stored_documents(spark, docs.select("doc_id"), f"{folder}/shards", f"{folder}/index").collect()
-    key = lambda r: (r[0] is not None, r[0] or 0, r[1])
+    key = lambda r: (r[0] is not None, r[0] or 0, r[1])
     start = 0
     for r in sorted(found, key=key):
         assert r.start == start

@@ -20,8 +20,13 @@ from tablegate.sources.store import TableStore
 
 
 def backfill_column(store: TableStore, name: str, old: str, new: str) -> DataFrame:
-    """Add ``new`` filled from ``old`` as a new published version of ``name``; returns it."""
+    """Add ``new`` filled from ``old`` as a new published version of ``name``; returns it.
+
+    A column that exists already is never overwritten.
+    """
     current = store.read(name)
+    if new.lower() in (c.lower() for c in current.columns):
+        raise ValueError(f"{name} already has a column {new}")
     version = store.write_version(name, current.withColumn(new, q(old)))
     store.publish(name, version)
     return store.read(name)
@@ -34,14 +39,15 @@ def validate_backfill(df: DataFrame, old: str, new: str) -> DataFrame:
 
 
 def rewrite_references(objects: DataFrame, table: str, old: str, new: str) -> DataFrame:
-    """Rename whole-identifier mentions of ``old`` to ``new`` in definitions that name ``table``.
+    """Rename ``old`` to ``new`` in the definitions in which ``table`` is the only table.
 
-    A lexical rewrite: it cannot tell which table an unqualified column belongs
-    to, so the rewritten objects should be reviewed before deployment.
+    Elsewhere a column of that name may belong to another table.  Those definitions stay as they are and still count
+    as references, so the old column is kept until someone has reviewed them.
     """
-    hit = F.col("definition").isNotNull() & sqltext.names(sqltext.clean_sql(F.col("definition")), table)
-    rewritten = F.regexp_replace(F.col("definition"), sqltext.identifier_regex(old), new)
-    return objects.withColumn("definition", F.when(hit, rewritten).otherwise(F.col("definition")))
+    clean = sqltext.clean_sql(F.col("definition"))
+    certain = sqltext.names(clean, table) & sqltext.names_only_table(clean, table)
+    renamed = sqltext.rename_identifier(F.col("definition"), old, new)
+    return objects.withColumn("definition", F.when(certain, renamed).otherwise(F.col("definition")))
 
 
 def move_bindings(bindings: DataFrame, table: str, column: str, replacement: str | None) -> DataFrame:
@@ -103,8 +109,8 @@ def column_rename_migration(store: TableStore, name: str, old: str, new: str, ob
     """Rename ``old`` to ``new`` in four recorded phases; a rerun skips the phases already done.
 
     1. backfill ``new`` from ``old``; 2. validate (stop on any mismatch);
-    3. rewrite references and repoint bindings; 4. retire ``old``.
-    Returns the progress log.
+    3. rewrite references that are certain; 4. repoint bindings and retire ``old``, refused while references remain to
+    be reviewed.  Returns the progress log.
     """
     progress = progress or f"{name}__migration"
     done = _done_steps(store, progress)
@@ -136,7 +142,6 @@ def gated_promotion(store: TableStore, name: str, candidate: DataFrame, checks)
     keeps pointing at the previous version.
     """
     spark: SparkSession = store.spark
-    previous = store.current_version(name)
     staged_version = store.write_version(name, candidate)
     staged = store.read_version(name, staged_version)
     results = checks(staged)
@@ -144,8 +149,6 @@ def gated_promotion(store: TableStore, name: str, candidate: DataFrame, checks)
     published = failed == 0
     if published:
         store.publish(name, staged_version)
-    elif previous is not None:
-        store.publish(name, previous)
     rows = staged.count()
     published_rows = store.read(name).count() if store.current_version(name) is not None else 0
     return spark.createDataFrame(

@@ -84,6 +84,7 @@ class TableStore:
         self.ensure_namespace(schema)
         version = (max(self.versions(name)) + 1) if self.versions(name) else 1
         self.spark.sql(f"CREATE TABLE {self.version_table(name, version)} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"ALTER TABLE {self.version_table(name, version)} SET TBLPROPERTIES ('registered' = 'true')")
         return version
 
     def publish(self, name: str, version: int) -> None:
@@ -91,10 +92,17 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} AS SELECT * FROM {self.version_table(name, version)}")
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to the published version of ``name``."""
+        """Append rows to the published version of ``name``.
+
+        A registered version is first copied into the store, so data outside it is never written to.
+        """
         version = self.current_version(name)
         if version is None:
             raise ValueError(f"{name} is not published")
+        properties = {r.key for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.version_table(name, version)}").collect()}
+        if "registered" in properties:
+            version = self.write_version(name, self.read_version(name, version))
+            self.publish(name, version)
         df.write.format("parquet").mode("append").saveAsTable(self.version_table(name, version))
 
     def read(self, name: str) -> DataFrame:

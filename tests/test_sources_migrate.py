@@ -71,18 +71,82 @@ def test_retire_drops_when_unreferenced(spark):
     assert store.read_version("ops.t", 1).columns == ["a", "b"]
 
 
-def test_rename_migration_completes_and_resumes(spark, sf0001):
-    log = migrate_plans.column_rename_migration(spark, sf0001).collect()
-    steps = [(r.step, r.state) for r in log]
-    assert steps.count(("BACKFILL", "DONE")) == 1
-    assert ("RETIRE", "DONE") in steps
+def test_rename_keeps_the_column_while_joins_need_review(spark, sf0001):
+    log = [(r.step, r.state) for r in migrate_plans.column_rename_migration(spark, sf0001).collect()]
+    assert log.count(("BACKFILL", "DONE")) == 1
+    assert ("RETIRE", "REFUSED") in log and ("RETIRE", "DONE") not in log
 
 
-def test_failed_validation_stops_migration(spark):
+def small_estate(spark, definitions):
+    """A store with a table, its references and one binding, all made up for the test."""
     store = TableStore.isolated(spark)
-    store.publish("ops.t", store.write_version("ops.t", spark.createDataFrame([(1,), (None,)], "a int")))
-    broken = store.read("ops.t").withColumn("b", F.lit(5))
-    assert migrate.validate_backfill(broken, "a", "b").first().mismatches == 2
+    objects = spark.createDataFrame([(f"x.o{i}", "VIEW", d) for i, d in enumerate(definitions)], "object_name string, object_type string, definition string")
+    binding = spark.createDataFrame([("B1", "ops.t", "k")], "binding_id string, table_name string, column_name string")
+    for name, df in (("ops.t", spark.createDataFrame([(1,), (None,)], "k int")), ("ops.o", objects), ("ops.b", binding)):
+        store.publish(name, store.write_version(name, df))
+    return store
+
+
+def test_only_certain_references_are_renamed(spark):
+    definitions = [
+        "SELECT K, t.k, old_k, 'k' FROM ops.t t -- k",
+        "SELECT 1 FROM ops.t JOIN ops.u USING (k)",
+        "CREATE TABLE ops.l (k INT REFERENCES ops.t (k))",
+        "INSERT INTO ops.u (k) SELECT k FROM ops.t",
+        "SELECT k FROM ops.t a, ops.u b",
+        "SELECT k FROM ops.u",
+        None,
+    ]
+    store = small_estate(spark, definitions)
+    found = {r.object_name: r.definition for r in migrate.rewrite_references(store.read("ops.o"), "ops.t", "k", "n").collect()}
+    assert found.pop("x.o0") == "SELECT n, t.n, old_k, 'k' FROM ops.t t -- k"
+    assert [found[f"x.o{i}"] for i in range(1, len(definitions))] == definitions[1:]
+
+
+@pytest.mark.parametrize("phase", ["validate_backfill", "rewrite_references", "retire_column", None])
+def test_rename_resumes_after_any_phase(spark, monkeypatch, phase):
+    store = small_estate(spark, ["SELECT k FROM ops.t"])
+    args = (store, "ops.t", "k", "n", "ops.o", "ops.b")
+    if phase:
+        with monkeypatch.context() as stopped:
+            stopped.setattr(migrate, phase, lambda *a, **b: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                migrate.column_rename_migration(*args)
+    log = [(r.step, r.state) for r in migrate.column_rename_migration(*args).collect()]
+    assert sorted(log) == [(s, "DONE") for s in ("BACKFILL", "RETIRE", "UPDATE_REFERENCES", "VALIDATE")]
+    assert store.read("ops.t").columns == ["n"] and store.read("ops.b").first().column_name == "n"
+    assert store.read("ops.o").first().definition == "SELECT n FROM ops.t"
+
+
+def test_failed_validation_stops_migration(spark, monkeypatch):
+    store = small_estate(spark, ["SELECT k FROM ops.t"])
+
+    def broken(store, name, old, new):
+        store.publish(name, store.write_version(name, store.read(name).withColumn(new, F.lit(5))))
+
+    monkeypatch.setattr(migrate, "backfill_column", broken)
+    log = migrate.column_rename_migration(store, "ops.t", "k", "n", "ops.o", "ops.b").collect()
+    assert {(r.step, r.state) for r in log} == {("BACKFILL", "DONE"), ("VALIDATE", "FAILED")}
+    assert store.read("ops.t").columns == ["k", "n"]
+
+
+def test_source_data_and_columns_are_protected(spark, tmp_path):
+    path = str(tmp_path / "source")
+    spark.createDataFrame([(1, 2)], "a int, b int").write.parquet(path)
+    store = TableStore.isolated(spark)
+    store.publish("ops.t", store.register_version("ops.t", path))
+    store.append("ops.t", spark.createDataFrame([(3, 4)], "a int, b int"))
+    assert store.read("ops.t").count() == 2 and spark.read.parquet(path).count() == 1
+    with pytest.raises(ValueError):
+        migrate.backfill_column(store, "ops.t", "a", "B")
+
+
+def test_promotion_publishes_what_passes(spark):
+    store = TableStore.isolated(spark)
+    store.publish("ops.t", store.write_version("ops.t", spark.createDataFrame([(1,)], "a int")))
+    checks = lambda df: df.select(F.lit("PASS").alias("status"))
+    out = migrate.gated_promotion(store, "ops.t", spark.createDataFrame([(7,), (8,)], "a int"), checks).first()
+    assert out.published and out.published_rows == 2 and store.read("ops.t").count() == 2
 
 
 def test_gated_promotion_keeps_production(spark, sf001):

@@ -72,13 +72,14 @@ def conditional_nulls(df: DataFrame, rules: list[tuple[str, str, Column]]) -> Da
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
     """Each non-NULL key carried by two or more rows, its row count and distinct whole rows.
 
-    Whole rows are counted first (a map-side combined aggregation), then folded
-    per key, so a hot key never gathers its raw rows in one task.
+    Keys are counted first, so only rows with a repeated key are compared as a
+    whole.  Those are combined before they are dealt out: a hot key never
+    gathers its raw rows in one task.
     """
-    per_row = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = df.where(q(key).isNotNull()).groupBy(q(key)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(q(key))
+    per_row = df.join(repeated, key, "left_semi").groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        per_row.where(q(key).isNotNull())
-        .groupBy(q(key))
+        per_row.groupBy(q(key))
         .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("row_count") >= 2)
     )

@@ -29,8 +29,11 @@ KEY_OF_NULL = -(1 << 63)
 BUCKET_KEYS = 50_000
 
 
-def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_bytes: int = 2, shard_text_bytes: int = 32 << 20) -> None:
-    """Encodes every document and writes the shards; each holds the ids of about ``shard_text_bytes`` of text."""
+def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_bytes: int = 2, shard_text_bytes: int = 8 << 20) -> None:
+    """Encodes every document and writes the shards; each holds the ids of about ``shard_text_bytes`` of text.
+
+    A reading task holds several copies of a whole shard, so larger shards need larger executors.
+    """
     docs = with_text(docs)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-total // shard_text_bytes))

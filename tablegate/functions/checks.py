@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,6 +72,16 @@ def q(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def key_columns(key: str | list[str]) -> list[str]:
+    """The columns of a key given as one name or as several."""
+    return [key] if isinstance(key, str) else list(key)
+
+
+def key_is_whole(key: str | list[str]) -> Column:
+    """True where no part of the key is NULL."""
+    return reduce(Column.__and__, [q(c).isNotNull() for c in key_columns(key)])
+
+
 def run_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
     """Evaluate ``checks`` over ``df`` in a single aggregation; return ``check_results`` rows."""
     if not checks:

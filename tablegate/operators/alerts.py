@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import ts_lit
+from tablegate.sources.store import TableStore
 
 
 def _as_datetime(value) -> _dt.datetime:
@@ -174,3 +175,25 @@ def estate_release_gate(bindings: DataFrame, results: DataFrame, rules: DataFram
         )
         .withColumn("verdict", F.when(F.col("failed") + F.col("missing") > 0, F.lit("NO_GO")).otherwise(F.lit("GO")))
     )
+
+
+class AlertHistory:
+    """Alert runs stored by day, from which whole days expire."""
+
+    def __init__(self, store: TableStore, name: str = "ops.alert_history"):
+        self.store = store
+        self.name = name
+
+    def append(self, runs: DataFrame) -> None:
+        """Adds runs as they are, repeated rows included."""
+        self.store.append_by_day(self.name, runs.select(F.to_date("scheduled_time").alias("run_day"), "*"), "run_day")
+
+    def expire(self, days: int = 30, as_of=None) -> None:
+        """Drops the days more than ``days`` before the date of ``as_of`` (default: now, in UTC)."""
+        moment = _as_datetime(as_of) if as_of is not None else _dt.datetime.now(_dt.timezone.utc)
+        self.store.drop_days(self.name, "run_day", before=moment.date() - _dt.timedelta(days=days))
+
+    def read(self) -> DataFrame:
+        """The runs kept."""
+        kept = self.store.read(self.name)
+        return kept.select("run_day", *[c for c in kept.columns if c != "run_day"])

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.columns import div0null, money, pct, ratio, ts_lit
@@ -28,7 +28,7 @@ def first_flight_rows(flights: DataFrame, columns: list[str]) -> DataFrame:
     identical.  ``min`` over a struct compares its fields in order, so this is a
     single hash-partitioned aggregation with a map-side partial step.
     """
-    ordered = F.min(F.struct("scheduled_departure", "load_date", *columns)).alias("_first")
+    ordered = F.min(F.struct(*dict.fromkeys(["scheduled_departure", "load_date", *columns]))).alias("_first")
     return flights.groupBy("flight_id").agg(ordered).select("flight_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
@@ -147,18 +147,22 @@ def _months_before(moment: _dt.datetime, months: int) -> _dt.datetime:
     return moment.replace(year=year, month=month + 1, day=day)
 
 
-def on_time_performance(flights: DataFrame, by: str = "departure_airport", grace_seconds: int = 900) -> DataFrame:
-    """Share of flights leaving no more than ``grace_seconds`` after schedule, from timestamps.
+def punctual(moment: str, grace_seconds: int = 900) -> Column:
+    """Whether the ``departure`` or ``arrival`` was no more than ``grace_seconds`` after schedule; early is on time.
 
-    Cancelled rows and rows missing either time are skipped; early departures are
-    on time.  The comparison is on microseconds, so 900 s is on time and 900.5 s late.
+    The comparison is on microseconds, so 900 s is on time and 900.5 s late.
     """
-    flown = flights.where(
-        (F.col("status").isNull() | (F.col("status") != "CANCELLED"))
-        & F.col("scheduled_departure").isNotNull()
-        & F.col("actual_departure").isNotNull()
-    )
-    on_time = F.col("actual_departure") <= F.col("scheduled_departure") + F.make_dt_interval(secs=F.lit(grace_seconds))
+    return F.col(f"actual_{moment}") <= F.col(f"scheduled_{moment}") + F.make_dt_interval(secs=F.lit(grace_seconds))
+
+
+def on_time_performance(flights: DataFrame, by: str = "departure_airport", grace_seconds: int = 900,
+                        moment: str = "departure") -> DataFrame:
+    """Share of flights that left (or, by ``moment``, arrived) on time, from timestamps.
+
+    Cancelled rows and rows missing either time are skipped.
+    """
+    on_time = punctual(moment, grace_seconds)
+    flown = flights.where(~F.col("status").eqNullSafe("CANCELLED") & on_time.isNotNull())
     return (
         flown.groupBy(by)
         .agg(F.count(F.lit(1)).alias("flights"), F.count_if(on_time).alias("on_time"))
@@ -214,3 +218,37 @@ def hub_loyalty_revenue(flights: DataFrame, reservations: DataFrame, members: Da
         F.count("customer_id").alias("customers"),
         money(F.sum("revenue")).alias("revenue"),
     )
+
+
+def airport_scorecard(flights: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Delay rate of flown flights, punctuality, load factor and ancillary yield per departure airport.
+
+    A flight counts once, by its earliest scheduled departure.  Bookings are summed per flight before they are joined, so
+    they never change the flight measures.
+    """
+    measured = ["scheduled_arrival", "actual_departure", "actual_arrival", "departure_airport", "status", "passengers_boarded", "capacity"]
+    kept = first_flight_rows(flights, ["scheduled_departure", *measured])
+    booked = reservations.groupBy("flight_id").agg(F.count(F.lit(1)).alias("_bookings"), F.sum("ancillary_revenue").alias("_ancillary"))
+    flown = ~F.col("status").eqNullSafe("CANCELLED")
+    return (
+        kept.join(booked, "flight_id", "left")
+        .groupBy("departure_airport")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(flown).alias("flown"),
+            F.count_if(F.col("status") == "DELAYED").alias("_delayed"),
+            F.count_if(flown & punctual("departure")).alias("_left"),
+            F.count_if(flown & punctual("arrival")).alias("_arrived"),
+            F.avg(div0null("passengers_boarded", "capacity")).alias("avg_load_factor"),
+            F.coalesce(F.sum("_bookings"), F.lit(0)).alias("bookings"),
+            F.sum("_ancillary").alias("_ancillary"),
+        )
+        .select(
+            "departure_airport", "flights", "flown",
+            pct("_delayed", "flown").alias("delay_rate_pct"),
+            pct("_left", "flown").alias("departure_otp_pct"),
+            pct("_arrived", "flown").alias("arrival_otp_pct"),
+            "avg_load_factor", "bookings",
+            ratio("_ancillary", "bookings").alias("ancillary_per_booking"),
+        )
+    )

@@ -6,15 +6,18 @@ the number of scans does not grow with the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablegate.functions.checks import (
     FAIL,
+    PASS,
     WARN,
     Check,
     above_zero,
     always_pass,
+    key_columns,
+    key_is_whole,
     long_rows,
     numeric_columns,
     q,
@@ -69,17 +72,18 @@ def conditional_nulls(df: DataFrame, rules: list[tuple[str, str, Column]]) -> Da
     return long_rows(wide, rows)
 
 
-def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
-    """Each non-NULL key carried by two or more rows, its row count and distinct whole rows.
+def duplicate_keys(df: DataFrame, key: str | list[str]) -> DataFrame:
+    """Each key carried by two or more rows, its row count and distinct whole rows; a key with a NULL part is skipped.
 
     Keys are counted first, so only rows with a repeated key are compared as a
     whole.  Those are combined before they are dealt out: a hot key never
     gathers its raw rows in one task.
     """
-    repeated = df.where(q(key).isNotNull()).groupBy(q(key)).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(q(key))
-    per_row = df.join(repeated, key, "left_semi").groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+    keys = [q(c) for c in key_columns(key)]
+    repeated = df.where(key_is_whole(key)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*keys)
+    per_row = df.join(repeated, key_columns(key), "left_semi").groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     return (
-        per_row.groupBy(q(key))
+        per_row.groupBy(*keys)
         .agg(F.sum("_copies").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
         .where(F.col("row_count") >= 2)
     )
@@ -248,3 +252,28 @@ def profile_table(df: DataFrame, table_name: str, key: str | None = None,
                   required: list[tuple[str, str, Column]] | None = None) -> DataFrame:
     """Audit any table for NULLs, negatives, time spans and key uniqueness in one scan."""
     return run_checks(df, table_name, profile_checks(df, key, required))
+
+
+def load_volumes(df: DataFrame, table_name: str, column: str = "load_date", days: int = 7) -> DataFrame:
+    """Rows loaded on each calendar day against the mean of the ``days`` days before it.
+
+    Days without a load count as 0.  A day is LOW under half of the mean, HIGH above double, else PASS; the first days,
+    which have no full baseline, pass.  The window runs over one row for each calendar day, however large the table is.
+    """
+    per_day = df.where(q(column).isNotNull()).groupBy(F.to_date(q(column)).alias("load_day")).agg(F.count(F.lit(1)).alias("_n"))
+    calendar = per_day.agg(F.min("load_day").alias("_a"), F.max("load_day").alias("_b")).where("_a IS NOT NULL").select(
+        F.explode(F.sequence("_a", "_b")).alias("load_day")
+    )
+    before = Window.partitionBy("table_name").orderBy("load_day").rowsBetween(-days, -1)
+    baseline = F.when(F.count(F.lit(1)).over(before) == days, F.avg("loaded_rows").over(before))
+    status = (
+        F.when(F.col("loaded_rows") < F.col("baseline_rows") / 2, "LOW")
+        .when(F.col("loaded_rows") > F.col("baseline_rows") * 2, "HIGH")
+        .otherwise(PASS)
+    )
+    return (
+        calendar.join(per_day, "load_day", "left")
+        .select(F.lit(table_name).alias("table_name"), "load_day", F.coalesce("_n", F.lit(0)).alias("loaded_rows"))
+        .withColumn("baseline_rows", baseline)
+        .withColumn("status", status)
+    )

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.checks import CHECK_RESULTS_SCHEMA, FAIL, PASS, q
+from tablegate.functions.checks import CHECK_RESULTS_SCHEMA, FAIL, PASS, key_columns, q
 from tablegate.functions.columns import pct
 from tablegate.operators.release import count_rule
 
@@ -276,11 +276,12 @@ def unexpected_values(base: DataFrame, cand: DataFrame, column: str) -> DataFram
     return cand_counts.join(base_values, cand_counts["value"].eqNullSafe(base_values["_base_value"]), "left_anti")
 
 
-def key_reconciliation(base: DataFrame, cand: DataFrame, key: str) -> DataFrame:
+def key_reconciliation(base: DataFrame, cand: DataFrame, key: str | list[str]) -> DataFrame:
     """Keys whose row counts differ: missing from the candidate, extra in it, or a different count."""
-    b = base.groupBy(q(key).alias("_bk")).agg(F.count(F.lit(1)).alias("base_rows"))
-    c = cand.groupBy(q(key).alias("_ck")).agg(F.count(F.lit(1)).alias("cand_rows"))
-    joined = b.join(c, b["_bk"].eqNullSafe(c["_ck"]), "full_outer")
+    keys = key_columns(key)
+    b = base.groupBy(*[q(k).alias(f"_b{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("base_rows"))
+    c = cand.groupBy(*[q(k).alias(f"_c{i}") for i, k in enumerate(keys)]).agg(F.count(F.lit(1)).alias("cand_rows"))
+    joined = b.join(c, reduce(Column.__and__, [b[f"_b{i}"].eqNullSafe(c[f"_c{i}"]) for i in range(len(keys))]), "full_outer")
     base_rows = F.coalesce(F.col("base_rows"), F.lit(0)).cast("bigint")
     cand_rows = F.coalesce(F.col("cand_rows"), F.lit(0)).cast("bigint")
     state = (
@@ -289,12 +290,43 @@ def key_reconciliation(base: DataFrame, cand: DataFrame, key: str) -> DataFrame:
         .otherwise(F.lit("COUNT_DIFFERS"))
     )
     return (
-        joined.select(F.coalesce("_bk", "_ck").alias(key), base_rows.alias("base_rows"), cand_rows.alias("cand_rows"))
+        joined.select(*[F.coalesce(f"_b{i}", f"_c{i}").alias(k) for i, k in enumerate(keys)], base_rows.alias("base_rows"), cand_rows.alias("cand_rows"))
         .where(F.col("base_rows") != F.col("cand_rows"))
         .withColumn("state", state)
     )
 
 
+def value_diff(base: DataFrame, cand: DataFrame, key: list[str], ignore: list[str] | None = None) -> DataFrame:
+    """Keys that are not the same on both sides, with the reason and the columns that differ.
+
+    Columns on both sides are compared, except the key and ``ignore``.  Numbers compare by value whatever their decimal
+    type, and NULL equals NULL.  Rows of one side that agree in all of that count once; a key with several different
+    rows on a side is AMBIGUOUS.  A key is summed up by its least and greatest row of each side, so that rows of a hot
+    key are combined before the shuffle.
+    """
+    skip = {c.lower() for c in [*key, *(ignore or [])]}
+    names = sorted(b for lower, b, _c in shared_columns(base, cand) if lower not in skip)
+
+    def side(df: DataFrame, is_base: bool) -> DataFrame:
+        return df.select(*[q(c).alias(c) for c in [*key, *names]], F.lit(is_base).alias("_is_base"))
+
+    row = F.struct(*[q(c) for c in names]) if names else F.struct(F.lit(0))
+    in_base, in_cand = F.when(F.col("_is_base"), row), F.when(~F.col("_is_base"), row)
+    per_key = side(base, True).unionByName(side(cand, False)).groupBy(*[q(k) for k in key]).agg(
+        F.min(in_base).alias("_b"), F.max(in_base).alias("_b_last"), F.min(in_cand).alias("_c"), F.max(in_cand).alias("_c_last")
+    )
+    changed = F.array_compact(F.array(*[F.when(~F.col("_b")[c].eqNullSafe(F.col("_c")[c]), F.lit(c)) for c in names]))
+    state = (
+        F.when(F.col("_c").isNull(), "MISSING_IN_CAND")
+        .when(F.col("_b").isNull(), "EXTRA_IN_CAND")
+        .when((F.col("_b") != F.col("_b_last")) | (F.col("_c") != F.col("_c_last")), "AMBIGUOUS")
+        .when(F.col("_b") != F.col("_c"), "CHANGED")
+    )
+    return per_key.withColumn("state", state).where("state IS NOT NULL").select(
+        *[q(k) for k in key], "state", F.when(F.col("state") == "CHANGED", changed).alias("changed_columns")
+    )
+
+
 def _check_row(table_name: str, check_name: Column | str, column_name: Column | str | None, observed: Column,
                expected: Column, tolerance: Column | float | None, status: Column, detail: Column | str | None) -> Column:
 
@@ -378,7 +410,7 @@ def regression_suite(spark: SparkSession, base: DataFrame, cand: DataFrame, tabl
         parts.insert(0, spark.createDataFrame(schema_rows, CHECK_RESULTS_SCHEMA))
     s = shares(bs, cs)
     parts.append(
-        s.select(F.inline(F.array(_check_row(table_name, "status_share", F.col("value"), F.col("cand_pct"),
+        s.select(F.inline(F.array(_check_row(table_name, f"{category}_share", F.col("value"), F.col("cand_pct"),
                                              F.col("base_pct"), share_tol,
                                              _diff_status(F.col("cand_pct") - F.col("base_pct"), share_tol),
                                              "share in percent"))))
@@ -386,7 +418,7 @@ def regression_suite(spark: SparkSession, base: DataFrame, cand: DataFrame, tabl
     unexpected = s.where(F.col("base_rows") == 0)
     parts.append(
         unexpected.select(F.inline(F.array(_check_row(table_name, "unexpected_value", F.col("value"),
-                                                      F.col("cand_rows"), F.lit(0), 0.0, F.lit(FAIL),
+                                                      F.col("cand_rows"), F.lit(None), None, F.lit(FAIL),
                                                       "value absent from base"))))
     )
     return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.functions.checks import FAIL, PASS, WARN, Check, above_zero, numeric_columns, q, run_checks
+from tablegate.functions.checks import FAIL, PASS, WARN, Check, above_zero, key_columns, key_is_whole, numeric_columns, q, run_checks
 from tablegate.functions.columns import ts_lit
 
 
@@ -60,15 +60,19 @@ def required_columns_check(df: DataFrame, rules: list[tuple[str, str, Column | N
     return wide.select(F.inline(F.array(*rows)))
 
 
-def primary_key_check(df: DataFrame, key: str | None = None) -> DataFrame:
-    """Surplus rows and NULL keys of the key column (default: the first column); FAIL on either."""
-    key = key if key is not None else df.columns[0]
+def primary_key_check(df: DataFrame, key: str | list[str] | None = None) -> DataFrame:
+    """Surplus rows and NULL keys of one or more key columns (default: the first column); FAIL on either.
+
+    A key with a NULL part is a NULL key.
+    """
+    keys = key_columns(key if key is not None else df.columns[0])
+    whole = key_is_whole(keys)
     wide = df.agg(
-        (F.count(q(key)) - F.count_distinct(q(key))).alias("surplus_rows"),
-        F.count_if(q(key).isNull()).alias("null_keys"),
+        (F.count_if(whole) - F.count_distinct(*[q(c) for c in keys])).alias("surplus_rows"),
+        F.count_if(~whole).alias("null_keys"),
     )
     status = F.when((F.col("surplus_rows") > 0) | (F.col("null_keys") > 0), F.lit(FAIL)).otherwise(F.lit(PASS))
-    return wide.select(F.lit(key).alias("key_column"), "surplus_rows", "null_keys", status.alias("status"))
+    return wide.select(F.lit(", ".join(keys)).alias("key_column"), "surplus_rows", "null_keys", status.alias("status"))
 
 
 def freshness_status(newest: Column, as_of: Column, max_seconds: int) -> tuple[Column, Column]:

@@ -151,3 +151,45 @@ LEFT JOIN first_row f ON r.flight_id = f.flight_id
 LEFT JOIN members m ON r.customer_id = m.customer_id
 GROUP BY 1, 2
 """
+
+
+def on_time_performance_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of flights per arrival airport arriving within 15 minutes of schedule, from timestamps."""
+    return ops.on_time_performance(read_table(spark, folder, "flights"), by="arrival_airport", moment="arrival")
+
+
+ON_TIME_PERFORMANCE_BY_ARRIVAL_SQL = """
+SELECT arrival_airport, count(*)::BIGINT AS flights,
+       count(CASE WHEN actual_arrival - scheduled_arrival <= INTERVAL 900 SECOND THEN 1 END)::BIGINT AS on_time,
+       100.0::DOUBLE * count(CASE WHEN actual_arrival - scheduled_arrival <= INTERVAL 900 SECOND THEN 1 END) / count(*)
+         AS on_time_pct
+FROM flights WHERE status IS DISTINCT FROM 'CANCELLED' GROUP BY arrival_airport
+"""
+
+
+def flight_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """One scorecard per departure airport over flights and their bookings."""
+    return ops.airport_scorecard(read_table(spark, folder, "flights"), read_table(spark, folder, "reservations"))
+
+
+FLIGHT_ANALYTICS_SQL = """
+WITH kept AS (
+  SELECT *, status IS DISTINCT FROM 'CANCELLED' AS flown FROM flights
+  QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY scheduled_departure, load_date) = 1),
+measures AS (
+  SELECT departure_airport, count(*)::BIGINT AS flights, count(*) FILTER (flown)::BIGINT AS flown,
+         count(*) FILTER (status = 'DELAYED') AS delayed,
+         count(*) FILTER (flown AND actual_departure <= scheduled_departure + INTERVAL 900 SECOND) AS departed,
+         count(*) FILTER (flown AND actual_arrival <= scheduled_arrival + INTERVAL 900 SECOND) AS arrived,
+         avg(CASE WHEN capacity = 0 THEN 0 ELSE passengers_boarded::DOUBLE / capacity END) AS load
+  FROM kept GROUP BY departure_airport),
+booked AS (
+  SELECT k.departure_airport, count(*)::BIGINT AS bookings, sum(r.ancillary_revenue)::DOUBLE AS ancillary
+  FROM reservations r JOIN kept k ON r.flight_id = k.flight_id GROUP BY k.departure_airport)
+SELECT m.departure_airport, flights, flown,
+       CASE WHEN flown > 0 THEN 100.0::DOUBLE * delayed / flown END AS delay_rate_pct,
+       CASE WHEN flown > 0 THEN 100.0::DOUBLE * departed / flown END AS departure_otp_pct,
+       CASE WHEN flown > 0 THEN 100.0::DOUBLE * arrived / flown END AS arrival_otp_pct,
+       load AS avg_load_factor, coalesce(bookings, 0)::BIGINT AS bookings, ancillary / bookings AS ancillary_per_booking
+FROM measures m LEFT JOIN booked b ON m.departure_airport IS NOT DISTINCT FROM b.departure_airport
+"""

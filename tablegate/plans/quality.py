@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablegate.operators import alerts, metrics, profile
 from tablegate.session import scratch_path
 from tablegate.sources.sinks import append_and_read_back
+from tablegate.sources.store import TableStore
 from tablegate.sources.tables import AIRLINE_TABLES, read_table
 
 FLIGHT_COLUMNS = [
@@ -395,3 +396,40 @@ FEED_FRESHNESS_SQL = "\nUNION ALL\n".join(
     for name, file in [("ops.flights", "flights"), ("sales.reservations", "reservations"),
                        ("loyalty.members", "members"), ("uat.flights", "flights_uat")]
 )
+
+
+def load_volume_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of flights and bookings loaded on each day against the week before."""
+    flights, reservations = (profile.load_volumes(read_table(spark, folder, name), name) for name in ("flights", "reservations"))
+    return flights.unionByName(reservations)
+
+
+LOAD_VOLUME_CHECK_SQL = """
+WITH loads AS (SELECT 'flights' AS table_name, load_date::DATE AS d FROM flights
+               UNION ALL SELECT 'reservations', load_date::DATE FROM reservations),
+spans AS (SELECT table_name, min(d) AS a, max(d) AS b FROM loads GROUP BY table_name),
+days AS (SELECT table_name, a, unnest(generate_series(a, b, INTERVAL 1 DAY))::DATE AS load_day FROM spans),
+counted AS (SELECT table_name, a, load_day,
+                   (SELECT count(*) FROM loads l WHERE l.table_name = days.table_name AND l.d = days.load_day) AS n FROM days),
+based AS (SELECT c.table_name, c.load_day, c.n::BIGINT AS loaded_rows,
+                 CASE WHEN c.load_day - c.a >= 7 THEN (SELECT sum(p.n) FROM counted p WHERE p.table_name = c.table_name
+                   AND p.load_day BETWEEN c.load_day - 7 AND c.load_day - 1)::DOUBLE / 7 END AS baseline_rows FROM counted c)
+SELECT *, CASE WHEN loaded_rows < baseline_rows / 2 THEN 'LOW' WHEN loaded_rows > 2 * baseline_rows THEN 'HIGH'
+               ELSE 'PASS' END AS status FROM based
+"""
+
+
+def alert_history_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert runs kept by day for 30 days up to the latest run; older days leave the stored history."""
+    runs = read_table(spark, folder, "alert_runs")
+    latest = runs.agg(F.max("scheduled_time")).first()[0]
+    history = alerts.AlertHistory(TableStore.isolated(spark))
+    history.append(runs)
+    history.expire(days=30, as_of=latest)
+    return history.read()
+
+
+ALERT_HISTORY_RETENTION_SQL = """
+SELECT scheduled_time::DATE AS run_day, alert_name, scheduled_time, value, state FROM alert_runs
+WHERE scheduled_time::DATE >= (SELECT max(scheduled_time)::DATE - 30 FROM alert_runs)
+"""

@@ -163,3 +163,43 @@ FROM j
 WHERE cand_type IS NULL OR base_type IS NULL
    OR upper(regexp_replace(base_type, '\\s+', '', 'g')) <> upper(regexp_replace(cand_type, '\\s+', '', 'g'))
 """
+
+
+def _booking_sides(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, folder, "reservations"), read_table(spark, folder, "reservations_uat")
+
+
+def regression_suite_reservations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pre-release regression assertions of the bookings' test copy, appended to a check results table."""
+    base, cand = _booking_sides(spark, folder)
+    results = regression.regression_suite(spark, base, cand, "reservations", category="cabin_class")
+    return append_and_read_back(spark, results, "check_results")
+
+
+def booking_value_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings missing from the test copy, extra in it or changed, with the columns that differ."""
+    return regression.value_diff(*_booking_sides(spark, folder), key=["booking_id", "flight_id"], ignore=["load_date"])
+
+
+BOOKING_VALUE_DIFF_SQL = """
+WITH b AS (SELECT DISTINCT booking_id, flight_id, ancillary_revenue, booking_date, cabin_class, check_in_status, customer_id,
+                           is_member, ticket_price FROM reservations),
+c AS (SELECT DISTINCT booking_id, flight_id, ancillary_revenue, booking_date, cabin_class, check_in_status, customer_id,
+                      is_member, ticket_price FROM reservations_uat),
+n AS (SELECT booking_id, flight_id, sum(in_b) AS nb, sum(in_c) AS nc
+      FROM (SELECT booking_id, flight_id, 1 AS in_b, 0 AS in_c FROM b UNION ALL SELECT booking_id, flight_id, 0, 1 FROM c)
+      GROUP BY 1, 2),
+one AS (SELECT n.*, list_filter([
+          CASE WHEN b.ancillary_revenue IS DISTINCT FROM c.ancillary_revenue THEN 'ancillary_revenue' END,
+          CASE WHEN b.booking_date IS DISTINCT FROM c.booking_date THEN 'booking_date' END,
+          CASE WHEN b.cabin_class IS DISTINCT FROM c.cabin_class THEN 'cabin_class' END,
+          CASE WHEN b.check_in_status IS DISTINCT FROM c.check_in_status THEN 'check_in_status' END,
+          CASE WHEN b.customer_id IS DISTINCT FROM c.customer_id THEN 'customer_id' END,
+          CASE WHEN b.is_member IS DISTINCT FROM c.is_member THEN 'is_member' END,
+          CASE WHEN b.ticket_price IS DISTINCT FROM c.ticket_price THEN 'ticket_price' END], lambda x: x IS NOT NULL) AS changed
+        FROM n JOIN b USING (booking_id, flight_id) JOIN c USING (booking_id, flight_id) WHERE nb = 1 AND nc = 1)
+SELECT booking_id, flight_id, CASE WHEN nc = 0 THEN 'MISSING_IN_CAND' WHEN nb = 0 THEN 'EXTRA_IN_CAND' ELSE 'AMBIGUOUS' END AS state,
+       NULL::VARCHAR[] AS changed_columns FROM n WHERE nb <> 1 OR nc <> 1
+UNION ALL
+SELECT booking_id, flight_id, 'CHANGED', changed FROM one WHERE len(changed) > 0
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablegate.functions.checks import numeric_columns
-from tablegate.operators import release
+from tablegate.operators import keys, release
 from tablegate.plans.quality import FLIGHT_NUMERIC, MONITOR_AS_OF, delayed_needs_reason
 from tablegate.sources.sinks import append_and_read_back
 from tablegate.sources.tables import read_table
@@ -131,3 +131,72 @@ def release_verdict(spark: SparkSession, folder: str) -> DataFrame:
         df = read_table(spark, folder, name)
         results.append(release.release_check(df, name, MONITOR_AS_OF, required=rules(), numeric=numeric_columns(df)))
     return release.release_verdict(reduce(DataFrame.unionByName, results))
+
+
+# Tables that only several columns together identify.
+COMPOSITE_KEYS = {
+    "flights": ["flight_id", "scheduled_departure"],
+    "reservations": ["flight_id", "customer_id", "cabin_class"],
+    "alert_runs": ["alert_name", "scheduled_time"],
+    "metric_log": ["batch_id", "binding_id"],
+    "column_inventory": ["environment", "table_schema", "table_name", "ordinal"],
+}
+
+
+def composite_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Key check of the tables with composite keys, telling re-sent copies from real conflicts."""
+    checks = [keys.composite_key_check(read_table(spark, folder, name), key, name) for name, key in COMPOSITE_KEYS.items()]
+    return reduce(DataFrame.unionByName, checks)
+
+
+COMPOSITE_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, coalesce(sum(n), 0)::BIGINT AS row_count,
+       coalesce(sum(n) FILTER (NOT whole), 0)::BIGINT AS null_keys,
+       coalesce(sum(n - 1) FILTER (whole), 0)::BIGINT AS surplus_rows,
+       count(*) FILTER (whole AND n > 1)::BIGINT AS repeated_keys,
+       count(*) FILTER (whole AND kinds > 1)::BIGINT AS conflicting_keys,
+       CASE WHEN count(*) FILTER (NOT whole OR n > 1) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM (SELECT {' AND '.join(f'{c} IS NOT NULL' for c in key)} AS whole, count(*) AS n, count(DISTINCT t) AS kinds
+      FROM {table} t GROUP BY {', '.join(key)})"""
+    for table, key in COMPOSITE_KEYS.items()
+)
+
+
+def relationship_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Bookings, flights and alert rules that refer to a flight, member, route or metric that does not exist."""
+    flights, reservations = read_table(spark, folder, "flights"), read_table(spark, folder, "reservations")
+    relationships = [
+        (reservations, "reservations", {"flight_id": "flight_id"}, flights, "flights"),
+        (reservations.where("is_member"), "reservations", {"customer_id": "customer_id"}, read_table(spark, folder, "members"), "members"),
+        (flights, "flights", {"departure_airport": "origin", "arrival_airport": "destination"}, read_table(spark, folder, "routes"), "routes"),
+        (read_table(spark, folder, "alert_rules"), "alert_rules", {"binding_id": "binding_id"},
+         read_table(spark, folder, "metric_bindings"), "metric_bindings"),
+    ]
+    return reduce(
+        DataFrame.unionByName,
+        [keys.relationship_check(child, parent, columns, a, b) for child, a, columns, parent, b in relationships],
+    )
+
+
+RELATIONSHIP_CHECK_SQL = """
+WITH refs AS (
+  SELECT 'reservations' AS child_table, 'flights' AS parent_table, flight_id AS ref,
+         flight_id IN (SELECT flight_id FROM flights WHERE flight_id IS NOT NULL) AS known
+  FROM reservations WHERE flight_id IS NOT NULL
+  UNION ALL
+  SELECT 'reservations', 'members', customer_id::VARCHAR,
+         customer_id IN (SELECT customer_id FROM members WHERE customer_id IS NOT NULL)
+  FROM reservations WHERE is_member AND customer_id IS NOT NULL
+  UNION ALL
+  SELECT 'flights', 'routes', departure_airport || '>' || arrival_airport,
+         EXISTS (SELECT 1 FROM routes WHERE origin = departure_airport AND destination = arrival_airport)
+  FROM flights WHERE departure_airport IS NOT NULL AND arrival_airport IS NOT NULL
+  UNION ALL
+  SELECT 'alert_rules', 'metric_bindings', binding_id::VARCHAR,
+         binding_id IN (SELECT binding_id FROM metric_bindings WHERE binding_id IS NOT NULL)
+  FROM alert_rules WHERE binding_id IS NOT NULL)
+SELECT child_table, parent_table, count(*)::BIGINT AS child_rows, count(*) FILTER (NOT known)::BIGINT AS orphan_rows,
+       count(DISTINCT ref) FILTER (NOT known)::BIGINT AS orphan_keys,
+       CASE WHEN count(*) FILTER (NOT known) > 0 THEN 'FAIL' ELSE 'PASS' END AS status
+FROM refs GROUP BY 1, 2
+"""

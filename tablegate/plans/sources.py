@@ -64,3 +64,29 @@ def build_reference_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Generate and write the five airline tables from the route list; report their row counts."""
     store = TableStore.isolated(spark)
     return gen.build_reference_tables(store, read_table(spark, folder, "routes"))
+
+
+TABLE_DESCRIPTIONS = {
+    "ops.flights": "Flights with schedule, status and delay",
+    "ops.routes": "Distance and duration per route",
+    "sales.reservations": "Bookings with cabin, price and check-in",
+    "loyalty.members": "Loyalty members with tier and points",
+    "uat.flights": "Test environment copy of flights",
+}
+
+
+def publish_documented_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the airline tables with a description on each, and list them from the catalog."""
+    store = TableStore.isolated(spark)
+    published = {}
+    for name, description in TABLE_DESCRIPTIONS.items():
+        df = read_table(spark, folder, name)
+        published[name] = tables.replace_table(store, df, name, df.schema, description)
+    return catalog.table_inventory(spark, published, {name: store.comment(name) for name in published})
+
+
+PUBLISH_DOCUMENTED_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name.split('.')[0]}' AS table_schema, '{name.split('.')[1]}' AS table_name, count(*)::BIGINT AS row_count, "
+    f"'{description}' AS description FROM {AIRLINE_TABLES[name]}"
+    for name, description in TABLE_DESCRIPTIONS.items()
+)

@@ -59,11 +59,3 @@ def table_inventory(spark: SparkSession, tables: dict[str, DataFrame], descripti
             )
         )
     return reduce(DataFrame.unionByName, parts)
-
-
-def catalog_comment(spark: SparkSession, qualified: str) -> str | None:
-    """The comment of a catalog table, or None when it has none or does not exist."""
-    try:
-        return spark.catalog.getTable(qualified).description
-    except Exception:
-        return None

@@ -9,6 +9,7 @@ leaves the published view untouched.  One writer per table is assumed.
 
 from __future__ import annotations
 
+import datetime as _dt
 import re
 import uuid
 
@@ -87,9 +88,14 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {self.version_table(name, version)} SET TBLPROPERTIES ('registered' = 'true')")
         return version
 
-    def publish(self, name: str, version: int) -> None:
-        """Point the view ``name`` at ``version``; readers switch atomically."""
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} AS SELECT * FROM {self.version_table(name, version)}")
+    def publish(self, name: str, version: int, comment: str | None = None) -> None:
+        """Point the view ``name`` at ``version``, described by ``comment``; readers switch atomically."""
+        described = "" if comment is None else "COMMENT '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} {described} AS SELECT * FROM {self.version_table(name, version)}")
+
+    def comment(self, name: str) -> str | None:
+        """The comment that the published table carries in the catalog."""
+        return self.spark.catalog.getTable(self.view(name)).description
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to the published version of ``name``.
@@ -105,6 +111,24 @@ class TableStore:
             self.publish(name, version)
         df.write.format("parquet").mode("append").saveAsTable(self.version_table(name, version))
 
+    def append_by_day(self, name: str, df: DataFrame, day: str) -> None:
+        """Append rows to a plain table partitioned by the date column ``day``, created on first write."""
+        schema, _table = name.rsplit(".", 1)
+        db, table = self.ensure_namespace(schema), self._split(name)[1]
+        writer = df.repartition(day).write.format("parquet").mode("append").partitionBy(day)
+        writer.option("path", f"{self.root}/{db}.db/{table}").saveAsTable(self.view(name))
+
+    def drop_days(self, name: str, day: str, before: _dt.date) -> None:
+        """Take the days before a date out of a table partitioned by ``day``; rows without a day stay.
+
+        Only partitions are dropped, no rows are rewritten.  The table is external, so the files of dropped days stay in
+        the folder until its owner clears them.
+        """
+        for (partition,) in self.spark.sql(f"SHOW PARTITIONS {self.view(name)}").collect():
+            value = partition.split("=", 1)[1]
+            if value[:1].isdigit() and value < before.isoformat():
+                self.spark.sql(f"ALTER TABLE {self.view(name)} DROP PARTITION (`{day}` = DATE'{value}')")
+
     def read(self, name: str) -> DataFrame:
         """The published version of ``name``."""
         return self.spark.table(self.view(name))

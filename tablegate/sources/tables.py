@@ -91,14 +91,14 @@ def ddl_schema(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def replace_table(store: TableStore, df: DataFrame, name: str, schema: StructType) -> DataFrame:
-    """Create the namespace if absent, then create or replace ``name`` typed as ``schema``.
+def replace_table(store: TableStore, df: DataFrame, name: str, schema: StructType, comment: str | None = None) -> DataFrame:
+    """Create the namespace if absent, then create or replace ``name`` typed as ``schema``, described by ``comment``.
 
     The new content is written as a new version and the view is swapped to it,
     so readers never see a half-written table; the table is read back.
     """
     version = store.write_version(name, cast_to_schema(df, schema))
-    store.publish(name, version)
+    store.publish(name, version, comment)
     return store.read(name)
 
 

@@ -1,10 +1,8 @@
 """Whole-table metrics recomputed when new data arrives, and whole-table duplicate counts on a stream.
 
-``monitor_on_change`` keeps decomposable partials per micro-batch (NULL counts,
-newest timestamp, per-key row counts) in batch-partitioned tables beside the
-checkpoint.  Each batch overwrites only its own partitions, so a replay is
-harmless, and the whole-table value is the merge of every batch's partials --
-equal to a batch evaluation over all rows, duplicates spanning batches included.
+``monitor_on_change`` keeps what each micro-batch adds to each metric (NULL counts, newest timestamp, rows for each key)
+in a table partitioned by batch and binding.  A replayed batch overwrites its own partitions, so it is harmless, and the
+whole-table value is the sum over all batches, equal to a batch evaluation over all rows.
 
 ``duplicate_monitor`` keeps per-key row counts in Spark's state store (the
 checkpoint) with a streaming aggregation and folds them each trigger.
@@ -12,6 +10,7 @@ checkpoint) with a streaming aggregation and folds them each trigger.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,103 +19,96 @@ from pyspark.sql.types import StructType
 
 from tablegate.functions.checks import q
 from tablegate.functions.columns import ts_lit
-from tablegate.operators.metrics import METRIC_RESULTS_SCHEMA
-from tablegate.streaming.common import file_stream, latest_batch, overwrite_batch, run_available
+from tablegate.operators.metrics import METRIC_RESULTS_SCHEMA, null_count, resolve_binding
+from tablegate.streaming.common import file_stream, latest_batch, overwrite_batch, run_available, table_exists
 
+PARTS_DDL = "key string, n bigint, newest timestamp_ntz, batch_id bigint, binding string"
 
-def _where(df: DataFrame, where_sql: str | None):
-    if where_sql is None or not where_sql.strip():
-        return F.lit(True)
-    return F.coalesce(F.expr(where_sql), F.lit(False))
 
+def _identity(binding) -> str:
+    """Names what a binding measures, so that a changed one starts over and the order of bindings does not matter."""
+    fields = [binding.binding_id, binding.metric_name, binding.column_name, binding.where_sql]
+    return "b" + hashlib.md5(repr(fields).encode()).hexdigest()
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+
+def _parts(rows: DataFrame, bindings: list) -> DataFrame:
+    """What the rows of each ``_batch`` add to each binding: one row without a key, and one for each key counted."""
+    aggregates, by_key = [], []
+    for b in bindings:
+        metric, column, where = resolve_binding(rows, b)
+        nulls = null_count(column, where) if metric == "NULL_COUNT" else F.lit(0)
+        newest = F.max(column).cast("timestamp_ntz") if metric == "FRESHNESS" else F.lit(None).cast("timestamp_ntz")
+        aggregates.append(F.struct(F.lit(None).cast("string").alias("key"), nulls.cast("bigint").alias("n"),
+                                   newest.alias("newest"), F.lit(_identity(b)).alias("binding")))
+        if metric == "DUPLICATE_COUNT":
+            scope = column.isNotNull() if where is None else column.isNotNull() & where
+            counted = rows.where(scope).groupBy(F.col("_batch").alias("batch_id"), column.cast("string").alias("key"))
+            by_key.append(counted.agg(F.count(F.lit(1)).alias("n")).withColumn("binding", F.lit(_identity(b))))
+    once = rows.groupBy(F.col("_batch").alias("batch_id")).agg(F.array(*aggregates).alias("_a")).select("batch_id", F.inline("_a"))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [once, *by_key])
+
+
+def _write_parts(parts: DataFrame, path: str) -> None:
+    writer = parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("batch_id", "binding").parquet(path)
+
+
+def _catch_up(spark: SparkSession, source: str, schema: StructType, bindings: list, state: str) -> None:
+    """Measures new bindings over the files of earlier batches, in one pass over those files."""
+    files = spark.read.parquet(f"{state}/files")
+    have = spark.read.schema(PARTS_DDL).parquet(f"{state}/parts").select("batch_id", "binding").distinct()
+    wanted = spark.createDataFrame([(_identity(b),) for b in bindings], "binding string")
+    missing = files.select("batch_id").distinct().crossJoin(wanted).join(have, ["batch_id", "binding"], "left_anti")
+    names = {r.binding for r in missing.select("binding").distinct().collect()}
+    if names:
+        rows = spark.read.schema(schema).parquet(source).select("*", F.col("_metadata.file_path").alias("_file"))
+        older = rows.join(files.select(F.col("file").alias("_file"), F.col("batch_id").alias("_batch")), "_file")
+        parts = _parts(older, [b for b in bindings if _identity(b) in names])
+        _write_parts(parts.join(missing, ["batch_id", "binding"], "left_semi"), f"{state}/parts")
 
 
 def monitor_on_change(spark: SparkSession, source: str, schema: StructType, bindings: list, table_name: str,
-                      as_of, state: str, checkpoint: str) -> None:
+                      as_of, state: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process newly arrived files and append whole-table results for ``bindings`` per batch.
 
-    ``bindings`` are configuration rows (``binding_id, metric_name, column_name,
-    where_sql``) of one table.  Results go to ``{state}/metric_results``.
+    ``bindings`` are configuration rows (``binding_id, metric_name, column_name, where_sql``) of one table; they may be
+    reordered, added, changed or removed between runs.  One that cannot be evaluated gives NULL.  Results go to
+    ``{state}/metric_results``.
     """
-    by_lower = {f.name.lower(): f.name for f in schema.fields}
-    resolved = []
-    for b in bindings:
-        column = by_lower.get((b.column_name or "").strip().lower())
-        resolved.append((b, column))
-    partials_path, keys_path, results_path = f"{state}/partials", f"{state}/key_counts", f"{state}/metric_results"
+    blank = spark.createDataFrame([], schema)
+    valid = [b for b in bindings if resolve_binding(blank, b)]
     config = spark.createDataFrame(
-        [(b.binding_id, table_name, b.metric_name, b.column_name) for b, _ in resolved],
-        "binding_id string, table_name string, metric_name string, column_name string",
+        [(_identity(b), b.binding_id, table_name, b.metric_name, b.column_name) for b in bindings],
+        "binding string, binding_id string, table_name string, metric_name string, column_name string",
     )
-    kinds = {b.binding_id: (b.metric_name or "").strip().upper() for b, _ in resolved}
+    if valid and table_exists(spark, f"{state}/parts"):
+        _catch_up(spark, source, schema, valid, state)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        key_parts = []
-        for i, (b, column) in enumerate(resolved):
-            metric, scope = kinds[b.binding_id], _where(batch, b.where_sql)
-            if column is None:
-                continue
-            if metric == "NULL_COUNT":
-                aggs.append(F.count_if(scope & q(column).isNull()).alias(f"_p{i}"))
-            elif metric == "FRESHNESS":
-                aggs.append(F.max(q(column)).cast("timestamp_ntz").alias(f"_p{i}"))
-            elif metric == "DUPLICATE_COUNT":
-                key_parts.append(
-                    batch.where(scope & q(column).isNotNull())
-                    .groupBy(q(column).cast("string").alias("key"))
-                    .agg(F.count(F.lit(1)).alias("n"))
-                    .select(F.lit(b.binding_id).alias("binding_id"), "key", "n")
-                )
-        overwrite_batch(batch.agg(*aggs), partials_path, batch_id)
-        if key_parts:
-            overwrite_batch(reduce(DataFrame.unionByName, key_parts), keys_path, batch_id)
-
-        partials = session.read.parquet(partials_path)
-        scalar = []
-        for i, (b, _column) in enumerate(resolved):
-            if f"_p{i}" not in partials.columns:
-                continue
-            if kinds[b.binding_id] == "NULL_COUNT":
-                total = F.sum(f"_p{i}").cast("double")
-            else:
-                total = F.timestamp_diff("SECOND", F.max(f"_p{i}"), ts_lit(as_of)).cast("double")
-            scalar.append(F.struct(F.lit(b.binding_id).alias("binding_id"), total.alias("value")))
-        parts = []
-        if scalar:
-            parts.append(partials.agg(F.array(*scalar).alias("_v")).select(F.inline("_v")))
-        dup_ids = [b.binding_id for b, column in resolved if column is not None and kinds[b.binding_id] == "DUPLICATE_COUNT"]
-        if key_parts and _exists(session, keys_path):
-            parts.append(
-                session.read.parquet(keys_path)
-                .groupBy("binding_id", "key").agg(F.sum("n").alias("n"))
-                .groupBy("binding_id").agg((F.sum("n") - F.count(F.lit(1))).cast("double").alias("value"))
+        totals = session.createDataFrame([], "binding string, n bigint, keys bigint, newest timestamp_ntz")
+        if valid:
+            _write_parts(_parts(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), valid), f"{state}/parts")
+            overwrite_batch(batch.select(F.col("_file").alias("file")).distinct(), f"{state}/files", batch_id)
+            totals = (
+                session.read.schema(PARTS_DDL).parquet(f"{state}/parts")
+                .groupBy("binding", "key").agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
+                .groupBy("binding").agg(F.sum("n").alias("n"), F.count("key").alias("keys"), F.max("newest").alias("newest"))
             )
-        values = reduce(DataFrame.unionByName, parts) if parts else session.createDataFrame([], "binding_id string, value double")
-        results = config.join(values, "binding_id", "left").select(
-            "binding_id", "table_name", "metric_name", "column_name", ts_lit(as_of).alias("measured_at"),
-            F.when(F.col("binding_id").isin(dup_ids), F.coalesce(F.col("value"), F.lit(0.0)))
-            .otherwise(F.col("value")).cast("double").alias("value"),
+        metric = F.upper(F.trim("metric_name"))
+        value = F.when(metric == "FRESHNESS", F.timestamp_diff("SECOND", F.col("newest"), ts_lit(as_of))).otherwise(F.col("n") - F.col("keys"))
+        results = config.join(totals, "binding", "left").select(
+            "binding_id", "table_name", "metric_name", "column_name", ts_lit(as_of).alias("measured_at"), value.cast("double").alias("value")
         )
-        overwrite_batch(results, results_path, batch_id)
+        overwrite_batch(results, f"{state}/metric_results", batch_id)
 
-    stream = file_stream(spark, source, schema, max_files_per_trigger=1)
+    stream = file_stream(spark, source, schema, max_files_per_trigger).select("*", F.col("_metadata.file_path").alias("_file"))
     run_available(stream.writeStream.foreachBatch(process), checkpoint)
 
 
 def latest_results(spark: SparkSession, state: str) -> DataFrame:
-    """The newest result per binding written by ``monitor_on_change``."""
-    results = spark.read.parquet(f"{state}/metric_results")
-    latest = results.groupBy("binding_id").agg(F.max(F.struct("batch_id", "metric_name", "value")).alias("_l"))
-    return latest.select("binding_id", F.col("_l.metric_name").alias("metric_name"), F.col("_l.value").alias("value"))
+    """The result of each binding in the newest batch written by ``monitor_on_change``."""
+    return latest_batch(spark, f"{state}/metric_results").select("binding_id", "metric_name", "value")
 
 
 def all_results(spark: SparkSession, state: str) -> DataFrame:

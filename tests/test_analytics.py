@@ -9,6 +9,8 @@ CASES = [
     (plans.load_factor, plans.LOAD_FACTOR_SQL),
     (plans.loyalty_engagement, plans.LOYALTY_ENGAGEMENT_SQL),
     (plans.on_time_performance, plans.ON_TIME_PERFORMANCE_SQL),
+    (plans.on_time_performance_by_arrival, plans.ON_TIME_PERFORMANCE_BY_ARRIVAL_SQL),
+    (plans.flight_analytics, plans.FLIGHT_ANALYTICS_SQL),
     (plans.ancillary_yield, plans.ANCILLARY_YIELD_SQL),
     (plans.hub_loyalty_revenue, plans.HUB_LOYALTY_REVENUE_SQL),
 ]

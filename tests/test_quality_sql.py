@@ -1,6 +1,6 @@
 import pytest
 
-from tablegate.plans import quality, regression, release
+from tablegate.plans import quality, regression, release, sources
 from tests.conftest import assert_matches_sql
 
 CASES = [
@@ -23,6 +23,12 @@ CASES = [
     (quality.metric_breach_history, quality.METRIC_BREACH_HISTORY_SQL),
     (quality.estate_release_gate, quality.ESTATE_RELEASE_GATE_SQL),
     (quality.feed_freshness, quality.FEED_FRESHNESS_SQL),
+    (quality.load_volume_check, quality.LOAD_VOLUME_CHECK_SQL),
+    (quality.alert_history_retention, quality.ALERT_HISTORY_RETENTION_SQL),
+    (release.composite_key_check, release.COMPOSITE_KEY_CHECK_SQL),
+    (release.relationship_check, release.RELATIONSHIP_CHECK_SQL),
+    (regression.booking_value_diff, regression.BOOKING_VALUE_DIFF_SQL),
+    (sources.publish_documented_tables, sources.PUBLISH_DOCUMENTED_TABLES_SQL),
     (release.baseline_count_check, release.BASELINE_COUNT_CHECK_SQL),
     (release.required_columns_check, release.REQUIRED_COLUMNS_CHECK_SQL),
     (release.primary_key_check, release.PRIMARY_KEY_CHECK_SQL),

@@ -4,9 +4,11 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tablegate.streaming import monitor, windows
+from tablegate.operators import metrics
+from tablegate.streaming import feed, monitor, windows
 
 SCHEMA = "booking_id string, load_date timestamp_ntz"
 
@@ -55,6 +57,46 @@ def test_monitor_on_change_equals_whole_table(spark):
     assert spark.read.parquet(f"{state}/metric_results").select("batch_id").distinct().count() == batches_written
 
 
+def test_monitor_bindings_change_between_runs(spark):
+    root = tempfile.mkdtemp(prefix="tg-bindings-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], "flight_id string, status string, load_date timestamp_ntz").schema
+    t = dt.datetime(2026, 6, 1)
+
+    def binding(name, metric, column, where=None):
+        return Row(binding_id=name, table_name="ops.flights", metric_name=metric, column_name=column, where_sql=where)
+
+    x, y = binding("X", "NULL_COUNT", "flight_id"), binding("Y", "NULL_COUNT", "status")
+    d, odd = binding("D", "DUPLICATE_COUNT", "flight_id", "status = 'LATE'"), binding("O", "NULL_COUNT", "status", "no such (")
+    f = binding("F", "FRESHNESS", "load_date")
+    runs = [[x, y, f], [y, x, f], [d, y, odd, f], [x, d]]
+    for bindings in runs:
+        spark.createDataFrame([("A", "LATE", t), ("A", "LATE", t), ("B", None, None)], schema).coalesce(1).write.mode("append").parquet(source)
+        monitor.monitor_on_change(spark, source, schema, bindings, "ops.flights", "2026-06-02 00:00:00", state, ckpt)
+        got = {r.binding_id: r.value for r in monitor.latest_results(spark, state).collect()}
+        whole = metrics.evaluate_metrics({"ops.flights": spark.read.parquet(source)}, spark.createDataFrame(bindings, "binding_id string, table_name string, metric_name string, column_name string, where_sql string"), "2026-06-02 00:00:00", 1)
+        assert got == {r.binding_id: r.value for r in whole.collect()}
+
+
+def test_feed_keeps_newest_sound_version(spark):
+    root = tempfile.mkdtemp(prefix="tg-feed-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], "flight_id string, status string, delay_reason string, scheduled_departure timestamp_ntz, load_date timestamp_ntz").schema
+    t = [dt.datetime(2026, 6, 1, h) for h in range(4)]
+    deliveries = [
+        [("A", "DELAYED", " crew ", t[0], t[2]), ("B", "DELAYED", " ", t[0], t[1])],
+        [("A", "ON_TIME", None, t[0], t[1]), ("A", "DELAYED", None, t[0], t[3]), ("C", "ON_TIME", "", t[0], t[1])],
+        [("C", "CANCELLED", None, t[1], t[1])],
+        [("C", "CANCELLED", None, t[1], t[1])],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        feed.ingest_flights(spark, source, schema, state, ckpt)
+        feed.ingest_flights(spark, source, schema, state, ckpt)
+    assert sorted(map(tuple, feed.current_rows(spark, state).collect())) == [("A", "DELAYED", "CREW", t[0], t[2]), ("C", "CANCELLED", None, t[1], t[1])]
+    assert spark.read.parquet(f"{state}/quarantine").count() == 2
+
+
 def test_silent_hours_runs(spark):
     hours = [dt.datetime(2026, 5, 1, h) for h in (0, 1, 4, 5, 7)]
     arrivals = spark.createDataFrame([(h, 1) for h in hours], "window_start timestamp_ntz, rows long")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.texts import slices, with_text
-from tablegate.llm.tokens import encoder
+from tablegate.llm.tokens import ENCODED_BYTES, encoder
 from tablegate.session import work_root
 
 # Pieces packed together in one task.  A group wastes about one sequence, one in many thousand.
@@ -29,7 +29,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int =
     docs = with_text(docs)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size_bytes=ENCODED_BYTES):
             ids, first = encoder(tokenizer).encode(part.column("text"))
             ids = np.insert(ids, first[1:], np.uint32(end_id))
             begin = first[:-1] + np.arange(part.num_rows)

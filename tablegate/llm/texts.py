@@ -39,14 +39,14 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.cast(pa.binary()).to_pylist()]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about ``CHUNK_BYTES`` of text each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size_bytes: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with about ``size_bytes`` of text each."""
     for batch in batches:
         size = np.cumsum(np.asarray(_lengths(batch.column(column))))
         start = 0
         while start < batch.num_rows:
             before = size[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(size, before + CHUNK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(size, before + size_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablegate.llm.texts import mix, slices, with_text
-from tablegate.llm.tokens import encoder
+from tablegate.llm.tokens import ENCODED_BYTES, encoder
 
 HEADER = "<qII"
 HEADER_BYTES = struct.calcsize(HEADER)
@@ -40,7 +40,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_b
     kind = f"<u{id_bytes}"
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, size_bytes=ENCODED_BYTES):
             ids, first = encoder(tokenizer).encode(part.column("text"))
             if len(ids) and ids.max() >> 8 * id_bytes:
                 raise ValueError(f"an id needs more than {id_bytes} bytes")

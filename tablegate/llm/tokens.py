@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Words remembered by each worker process, about 60 MB; beyond that it keeps those that were met again lately.
-REMEMBERED = 300_000
-LATELY = 12
-_NO_MARKS = {ord(c): None for c in " .,"}
+# Words remembered by each worker process, about 100 MB.
+REMEMBERED = 500_000
+# Texts encoded together, in bytes; the more there are, the fewer words are looked up twice.
+ENCODED_BYTES = 4 << 20
 
 
 class WordEncoder:
@@ -30,8 +30,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self._ids(["a b", "\n\ta  b "]) != [self._ids(["a"])[0] + self._ids(["b"])[0]] * 2:
             raise ValueError(f"{path} keeps white space; texts cannot be encoded word by word")
+        # Words of late, and those of the time before; a word met again moves from the second to the first.
         self.known: dict[str, bytes] = {"": b""}
-        self.again: list[set[str]] = []
+        self.before: dict[str, bytes] = {}
         # Ids that end a word, if the vocabulary marks them; they cut the ids of many words encoded as one text.
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -62,50 +63,53 @@ class WordEncoder:
         for w, ids in zip(words, self._ids(words) if words else ()):
             self.known[w] = np.array(ids, "<u4").tobytes()
 
-    def _together(self, words: list[str], spelled: list[str], pieces: list[int]) -> None:
-        """Encodes words as one text, ``spelled`` with spaces between their ``pieces``, which is far faster."""
-        text = " ".join(spelled)
-        letters = text.translate(_NO_MARKS)
+    def _together(self, words: list[str], text: str, pieces: int) -> None:
+        """Encodes words as one ``text`` with spaces between their pieces, which is far faster."""
+        letters = text.replace(" ", "").replace(".", "").replace(",", "")
         if not text or not (letters.isascii() or normalize("NFC", letters).lower().isalpha()):
             return self._each(words)  # letters that turn into several characters may be cut there
         ids = np.array(self._pieces(text), "<u4")
         end = np.flatnonzero(self.last[ids]) + 1
-        if len(end) != sum(pieces):  # a vocabulary that does not mark the ends of words
+        if len(end) != pieces * len(words):  # a vocabulary that does not mark the ends of words
             return self._each(words)
         data, at, known = ids.tobytes(), 0, self.known
-        for w, b in zip(words, (4 * end[np.cumsum(pieces) - 1]).tolist()):
+        for w, b in zip(words, (4 * end[pieces - 1 :: pieces]).tolist()):
             known[w] = data[at:b]
             at = b
 
     def _learn(self, new: list[str]) -> None:
         """Letters are one piece, and a point or comma after them another; other words are encoded one by one."""
-        words, spelled, pieces, rest = [], [], [], []
-        for w in new:
-            if w.isalpha():
-                words.append(w)
-                spelled.append(w)
-                pieces.append(1)
-            elif w[-1] in ".," and w[:-1].isalpha():
-                words.append(w)
-                spelled.append(f"{w[:-1]} {w[-1]}")
-                pieces.append(2)
+        others = [w for w in new if not w.isalpha()]
+        marked = [w for w in others if w[-1] in ".," and w[:-1].isalpha()]
+        words = [w for w in new if w.isalpha()]
+        self._together(words, " ".join(words), 1)
+        self._together(marked, " ".join(marked).replace(".", " .").replace(",", " ,"), 2)
+        self._each([w for w in others if not (w[-1] in ".," and w[:-1].isalpha())])
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words; unknown ones are learnt."""
+        if len(self.known) > REMEMBERED // 2:
+            self.known, self.before = {"": b""}, self.known
+        found = list(map(self.known.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            w = words[i]
+            ids = self.before.get(w)
+            if ids is None:
+                new.append(w)
             else:
-                rest.append(w)
-        self._together(words, spelled, pieces)
-        self._each(rest)
+                self.known[w] = ids
+        self._learn(new)
+        for i in missing:
+            found[i] = self.known[words[i]]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's begin, with the total at the end."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         encoded = words.flatten().dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [w for w in distinct if w not in self.known]
-        self.again = [*self.again[1 - LATELY :], set(distinct).difference(new)]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known = {"": b""} | {w: self.known[w] for w in set().union(*self.again)}
-            self.again = self.again[-1:]
-        self._learn(new)
-        found = [self.known[w] for w in distinct]
+        found = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())
         size = np.fromiter(map(len, found), np.int64, len(found)) // 4
         offset = np.concatenate([[0], np.cumsum(size)])
         lists = pa.LargeListArray.from_arrays(pa.array(offset), pa.array(np.frombuffer(b"".join(found), "<u4")))

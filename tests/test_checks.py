@@ -164,3 +164,11 @@ def test_conditional_null_status_is_not_cancelled(spark):
     rules = [("delay_minutes", "status <> CANCELLED", ~F.col("status").eqNullSafe("CANCELLED"))]
     row = profile.conditional_nulls(df, rules).first()
     assert (row.rows_in_scope, row.defect_nulls, row.allowed_nulls) == (2, 1, 1)
+
+
+def test_keys_of_several_columns(spark):
+    df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("a", 2, "x"), ("b", None, "x"), ("b", None, "x")], "k string, n int, v string")
+    assert [tuple(r) for r in profile.duplicate_keys(df, ["k", "n"]).collect()] == [("a", 1, 2, 2)]
+    assert tuple(release.primary_key_check(df, ["k", "n"]).first()) == ("k, n", 1, 2, "FAIL")
+    found = regression.key_reconciliation(df, df.where("v = 'x'"), ["k", "n"]).collect()
+    assert [tuple(r) for r in found] == [("a", 1, 2, 1, "COUNT_DIFFERS")]

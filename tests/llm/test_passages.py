@@ -11,19 +11,20 @@ def sentence_list(text):
     return re.findall(rb"[^\x20\x09-\x0D][^\n]*?(?:[.!?](?=[\x20\x09-\x0D]|$)|(?=[\x20\x09-\x0D]*(?:\n|$)))[\x20\x09-\x0D]*", text)
 
 
-def slow_cleaning(rows, k, min_words):
-    """Keeps the first of equal sentence runs, by id and place."""
+def slow_cleaning(rows, min_words):
+    """Keeps the first of equal sentence runs of any length, by id and place."""
     seen, out = set(), {}
     for i, text in sorted(rows):
         parts = sentence_list((text or "").encode())
         lead = len((text or "").encode()) - sum(map(len, parts))
         removed = set()
-        for a in range(len(parts) - k + 1):
-            run = b" ".join(b"".join(parts[a : a + k]).lower().split())
-            if len(run.split()) >= min_words:
-                if run in seen:
-                    removed |= set(range(a, a + k))
-                seen.add(run)
+        for a in range(len(parts)):
+            for b in range(a + 1, len(parts) + 1):
+                run = tuple(b"".join(parts[a:b]).lower().split())
+                if len(run) >= min_words or b - a == len(parts):
+                    if (run, len(run) < min_words) in seen:
+                        removed |= set(range(a, b))
+                    seen.add((run, len(run) < min_words))
         out[i] = ((text or "").encode()[:lead] + b"".join(p for j, p in enumerate(parts) if j not in removed)).decode(), len(removed)
     return out
 
@@ -34,11 +35,20 @@ def test_repeated_passages_equal_plain_search(spark):
     rows = [(0, None), (1, ""), (2, " \n "), (3, "no end"), (4, "  lead. in.")]
     rows += [(i, rng.choice(["", " "]) + "".join(rng.choice(sentences) + rng.choice([" ", "\n", " \n\n", "  "]) for _ in range(rng.randrange(1, 60)))) for i in range(5, 60)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, row int")
-    found = {r.doc_id: (r.text, r.n_removed) for r in sentence_spans.remove_repeated_passages(docs, 2, 5).collect()}
-    assert found == slow_cleaning(rows, 2, 5)
+    found = {r.doc_id: (r.text, r.n_removed) for r in sentence_spans.remove_repeated_passages(docs, 5).collect()}
+    assert found == slow_cleaning(rows, 5)
     assert sum(n for _, n in found.values()) > 20
 
 
+def test_passages_of_one_long_sentence_or_many_short_lines(spark):
+    long = "One long sentence that names every single thing which the first page had to say about it."
+    menu = "\n".join(["Home", "About us", "Our team", "Contact", "Press", "Jobs here", "Imprint", "Log in", "Help"])
+    rows = [(1, f"Page one. {long} It ends."), (2, f"Page two says more. {long} Then it stops."), (3, f"Three.\n{menu}\nOwn text."), (4, f"Four.\n{menu}\nOther text.")]
+    rows += [(5, "A short text."), (6, "A short  text."), (7, "A short text. It goes on."), (8, long)]
+    found = {r.doc_id: r.text for r in sentence_spans.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == dict(rows) | {2: "Page two says more. Then it stops.", 4: "Four.\nOther text.", 6: "", 8: ""}
+
+
 def test_boilerplate_lines(spark):
     shared, few = "All rights reserved by the owner.", "A line that only seven sites carry."
     rows = [(i, f"Own text of page {i} with enough words to stay.\n  {shared} \nshort\nMore of page {i}, which is also its own.", f"s{i}") for i in range(9)]

@@ -3,6 +3,9 @@
 Texts become templates: numbers, names and units turn into typed placeholders.  Runs of template words are joined by
 their hash.  Where enough runs of a question stand in a row, the placeholders must agree: one value of the question
 always stands for one value of the text, as when the same question was written with other parameters.
+
+A capital letter at the start of a sentence may begin a name or not, so texts are read in both ways, and each reading of a
+text is compared with the same reading of the questions.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.filters import bit_filter, passes
-from tablegate.llm.texts import Texts, chunks, row_key, staged, windows
+from tablegate.llm.texts import RangeHashes, Texts, chunks, row_key, staged, windows
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces ton tons ml l litre litres liter liters "
@@ -26,6 +29,8 @@ UNITS = (
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 # A filter of the questions' runs, one bit for a hash: always 1 MB, whatever the questions' number.
 FILTER_BITS = 23
+# Values of more or fewer words shift what follows them; shifts that differ by up to half of this are one standing.
+SHIFTS = 8
 
 
 def _byte_set(chars: bytes) -> np.ndarray:
@@ -39,14 +44,19 @@ _UPPER = _byte_set(bytes(range(65, 91)))
 _LETTER = _byte_set(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 _POINT = _byte_set(b".,")
 _STOP = _byte_set(b".!?:;\"\n")
+_JOINT = _byte_set(b" \t-")
 _LOWER = np.arange(256, dtype=np.uint8) + 32 * _UPPER.astype(np.uint8)
 
 
-def template(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+Reading = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def readings(texts: list[bytes]) -> list[Reading]:
     """For each word of the texts: its template hash, the hash of the value in its slot or 0, and the text's number.
 
-    Words are runs of letters and digits; a point or comma between digits belongs to the number.  A capital letter makes
-    a name if no sentence begins there.
+    Words are runs of letters and digits; a point or comma between digits belongs to the number.  In the first reading a
+    capital letter makes a name if no sentence begins there.  In the second it always does, and neighbouring names are
+    one word.
     """
     flat = Texts(texts)
     data = flat.data
@@ -62,61 +72,71 @@ def template(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     stops = np.concatenate([[0], np.cumsum(_STOP[data])])
     number = digits[end] > digits[start]
     before = np.concatenate([[0], end[:-1]]) if len(end) else end
-    name = _UPPER[data[start]] & (stops[start] == stops[before]) & ~number
+    capital = _UPPER[data[start]] & ~number
     units = Texts([u.encode() for u in UNITS])
     unit = np.isin(value, units.hashes(units.start, units.end)) & np.concatenate([[False], number[:-1]])[: len(number)]
-    slot = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
-    return np.where(slot > 0, slot, value), np.where(slot > 0, value, np.uint64(0)), doc
 
+    def read(name: np.ndarray) -> Reading:
+        slot = np.select([number, unit, name], [_NUMBER, _UNIT, _NAME], np.uint64(0))
+        return np.where(slot > 0, slot, value), np.where(slot > 0, value, np.uint64(0)), doc
 
-def _runs(texts: list[bytes], n: int) -> tuple[np.ndarray, ...]:
-    """Text number, place in the text, hash and slot values of every run of ``n`` words of which half are plain words."""
-    word, slot, doc = template(texts)
-    runs = windows(word, n)
-    plain = np.concatenate([[0], np.cumsum(slot == 0)])
-    at = np.flatnonzero((doc[: len(runs)] == doc[n - 1 :][: len(runs)]) & (2 * (plain[n:][: len(runs)] - plain[: len(runs)]) >= n))
-    first = np.searchsorted(doc, np.arange(len(texts)))
-    return doc[at], at - first[doc[at]], runs[at], slot[at[:, None] + np.arange(n)] if len(at) else np.zeros((0, n), np.uint64)
+    word, slot, _ = read(capital)
+    other = np.concatenate([[0], np.cumsum(~_JOINT[data])])
+    name = word == _NAME
+    goes_on = name & np.concatenate([[False], name[:-1]])[: len(name)] & (other[start] == other[before])
+    head = np.flatnonzero(~goes_on)
+    whole = RangeHashes(value)(head, np.append(head[1:], len(value))) if len(head) else value
+    return [read(capital & (stops[start] == stops[before])), (word[head], np.where(name[head], whole, slot[head]), doc[head])]
 
 
 def template_runs(texts: DataFrame, n: int, only: np.ndarray | None = None) -> DataFrame:
-    """``key, at, run, slots`` for each run of template words in ``texts`` (columns ``key, text``) that passes ``only``."""
+    """``key, reading, at, run, slots`` for each run of ``n`` template words in ``texts`` (columns ``key, text``).
+
+    Half of a run's words are plain.  With ``only``, the runs that pass this filter.  Runs of different readings differ.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, some in chunks(batches):
-            doc, at, run, slots = _runs(some, n)
-            if only is not None:
-                good = passes(only, run)
-                doc, at, run, slots = doc[good], at[good], run[good], slots[good]
-            flat = pa.ListArray.from_arrays(pa.array(np.arange(0, slots.size + 1, n, dtype=np.int32)), pa.array(slots.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([part.column("key").take(pa.array(doc)), pa.array(at), pa.array(run.view(np.int64)), flat], ["key", "at", "run", "slots"])
+            for reading, (word, slot, doc) in enumerate(readings(some)):
+                run = windows(word, n) + np.uint64(reading)
+                plain = np.concatenate([[0], np.cumsum(slot == 0)])
+                good = (doc[: len(run)] == doc[n - 1 :][: len(run)]) & (2 * (plain[n:][: len(run)] - plain[: len(run)]) >= n)
+                at = np.flatnonzero(good if only is None else good & passes(only, run))
+                slots = slot[at[:, None] + np.arange(n)].reshape(-1) if len(at) else slot[:0]
+                flat = pa.ListArray.from_arrays(pa.array(np.arange(0, len(slots) + 1, n, dtype=np.int32)), pa.array(slots.view(np.int64)))
+                first = np.searchsorted(doc, np.arange(len(some)))
+                columns = [part.column("key").take(pa.array(doc[at])), pa.array(np.full(len(at), reading, np.int32)), pa.array(at - first[doc[at]]), pa.array(run[at].view(np.int64)), flat]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "reading", "at", "run", "slots"])
 
-    return texts.mapInArrow(hashed, f"key {texts.schema['key'].dataType.simpleString()}, at long, run long, slots array<long>")
+    return texts.mapInArrow(hashed, f"key {texts.schema['key'].dataType.simpleString()}, reading int, at long, run long, slots array<long>")
 
 
 def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_share: float = 0.5) -> DataFrame:
     """``doc_id, item_id, n_runs, share``: the questions that stand in each document, and how much of them.
 
     ``questions`` has ``item_id`` and ``text``.  A question counts if at least ``min_share`` of its runs of ``run_words``
-    template words follow each other in a document as they do in the question, with consistent slots.  Questions shorter
-    than a run, NULL and empty texts match nothing.  Repeated rows give one result.
+    template words follow each other in a document as they do in the question, with consistent slots, in one of the
+    readings.  A few words more or less between them do no harm.  Questions shorter than a run, NULL and empty texts match nothing.  Repeated rows give one result.
     """
     items = questions.select(F.col("item_id").alias("key"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     asked = template_runs(items, run_words)
     passing = bit_filter(asked.select("run"), FILTER_BITS)
-    asked = asked.select(F.col("key").alias("item_id"), F.col("at").alias("item_at"), "run", F.col("slots").alias("item_slots"))
-    sizes = asked.groupBy("item_id").agg(F.count_distinct("item_at").alias("size"))
+    asked = asked.select(F.col("key").alias("item_id"), "reading", F.col("at").alias("item_at"), "run", F.col("slots").alias("item_slots"))
+    sizes = asked.groupBy("item_id", "reading").agg(F.count_distinct("item_at").alias("size"))
     keyed = docs.select(F.struct("doc_id", row_key("doc_id", "text").alias("row")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    met = template_runs(keyed, run_words, passing).join(asked, "run").withColumn("shift", F.col("at") - F.col("item_at"))
+    met = template_runs(keyed, run_words, passing).drop("reading").join(asked, "run").withColumn("shift", F.col("at") - F.col("item_at"))
     met = staged(met, "question-runs")
+    # Equal shifts, and near ones in two overlapping divisions, so that no border parts them in both.
+    near = [F.floor((F.col("shift") + k) / SHIFTS) for k in (0, SHIFTS // 2)]
+    met = met.withColumn("shift", F.explode(F.array(*(F.struct(F.lit(k).alias("by"), x.alias("value")) for k, x in enumerate([F.col("shift"), *near])))))
     # The same question may stand in a text several times, with other values; each standing is judged by itself.
-    standing = ["key", "item_id", "shift"]
+    standing = ["key", "item_id", "reading", "shift"]
     counted = met.groupBy(standing).agg(F.count_distinct("item_at").alias("n_runs"))
     slots = met.select(*standing, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).where("s.slots <> 0")
     values = slots.groupBy(*standing, F.col("s.item_slots").alias("value")).agg((F.min("s.slots") < F.max("s.slots")).alias("differs"))
     clashes = values.where("differs").select(standing).distinct()
-    found = counted.join(clashes, standing, "left_anti").join(sizes, "item_id").where(F.col("n_runs") >= min_share * F.col("size"))
-    best = found.groupBy("key.doc_id", "item_id").agg(F.max(F.struct("n_runs", (F.col("n_runs") / F.col("size")).alias("share"))).alias("best"))
+    found = counted.join(clashes, standing, "left_anti").join(sizes, ["item_id", "reading"]).where(F.col("n_runs") >= min_share * F.col("size"))
+    best = found.groupBy("key.doc_id", "item_id").agg(F.max(F.struct((F.col("n_runs") / F.col("size")).alias("share"), "n_runs")).alias("best"))
     return best.select("doc_id", "item_id", "best.n_runs", "best.share")
 
 

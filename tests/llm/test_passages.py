@@ -86,6 +86,16 @@ def test_questions_with_other_parameters(spark):
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 8]
 
 
+def test_names_that_begin_sentences_or_have_several_words(spark):
+    first = "Anna has 12 red apples in a basket. Anna gives 5 of them to a friend. Anna then eats 2, so how many are left?"
+    inside = "In the morning a baker called Anna sells 12 loaves of bread, and at noon Anna sells 5 more, so how many did Anna sell?"
+    rows = [(1, first.replace("Anna", "Carla")), (2, first.replace("Anna", "Mary Ann")), (3, inside.replace("Anna", "Mary Ann")), (4, inside.replace("and at noon", "and then at noon"))]
+    rows += [(5, first.lower().replace("12", "40"))]
+    items = spark.createDataFrame([(1, first), (2, inside)], "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 1)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")

@@ -4,13 +4,14 @@ Texts become templates: numbers, names and units turn into typed placeholders.
 their hash.  Where enough runs of a question stand in a row, the placeholders must agree: one value of the question
 always stands for one value of the text, as when the same question was written with other parameters.
 
-A capital letter at the start of a sentence may begin a name or not, so texts are read in both ways, and each reading of a
-text is compared with the same reading of the questions.
+A capital letter at the start of a sentence may begin a name or not, so texts are read in both ways, and a third time word
+for word, for questions that consist mostly of numbers, names and units or are short.  Each reading of a text is compared
+with the same reading of the questions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 FILTER_BITS = 23
 # Values of more or fewer words shift what follows them; shifts that differ by up to half of this are one standing.
 SHIFTS = 8
+# The place of the reading word for word among the readings.
+LITERAL = 2
 
 
 def _byte_set(chars: bytes) -> np.ndarray:
@@ -56,7 +59,7 @@ def readings(texts: list[bytes]) -> list[Reading]:
 
     Words are runs of letters and digits; a point or comma between digits belongs to the number.  In the first reading a
     capital letter makes a name if no sentence begins there.  In the second it always does, and neighbouring names are
-    one word.
+    one word.  In the third every word is plain.
     """
     flat = Texts(texts)
     data = flat.data
@@ -86,27 +89,38 @@ def readings(texts: list[bytes]) -> list[Reading]:
     goes_on = name & np.concatenate([[False], name[:-1]])[: len(name)] & (other[start] == other[before])
     head = np.flatnonzero(~goes_on)
     whole = RangeHashes(value)(head, np.append(head[1:], len(value))) if len(head) else value
-    return [read(capital & (stops[start] == stops[before])), (word[head], np.where(name[head], whole, slot[head]), doc[head])]
+    return [read(capital & (stops[start] == stops[before])), (word[head], np.where(name[head], whole, slot[head]), doc[head]), (value, np.zeros(len(value), np.uint64), doc)]
 
 
-def template_runs(texts: DataFrame, n: int, only: np.ndarray | None = None) -> DataFrame:
+def template_runs(texts: DataFrame, n: int, shorter: Iterable[int], only: np.ndarray | None = None) -> DataFrame:
     """``key, reading, at, run, slots`` for each run of ``n`` template words in ``texts`` (columns ``key, text``).
 
-    Half of a run's words are plain.  With ``only``, the runs that pass this filter.  Runs of different readings differ.
+    Half of a run's words are plain.  Word for word, there are also runs of the ``shorter`` numbers of words.  With
+    ``only``, the runs that pass this filter.  Without, shorter runs must be whole texts, and texts are read word for word
+    only if the first reading leaves out over half of their runs.  Runs of different readings differ.
     """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, some in chunks(batches):
             for reading, (word, slot, doc) in enumerate(readings(some)):
-                run = windows(word, n) + np.uint64(reading)
+                first = np.searchsorted(doc, np.arange(len(some) + 1))
                 plain = np.concatenate([[0], np.cumsum(slot == 0)])
-                good = (doc[: len(run)] == doc[n - 1 :][: len(run)]) & (2 * (plain[n:][: len(run)] - plain[: len(run)]) >= n)
-                at = np.flatnonzero(good if only is None else good & passes(only, run))
-                slots = slot[at[:, None] + np.arange(n)].reshape(-1) if len(at) else slot[:0]
-                flat = pa.ListArray.from_arrays(pa.array(np.arange(0, len(slots) + 1, n, dtype=np.int32)), pa.array(slots.view(np.int64)))
-                first = np.searchsorted(doc, np.arange(len(some)))
-                columns = [part.column("key").take(pa.array(doc[at])), pa.array(np.full(len(at), reading, np.int32)), pa.array(at - first[doc[at]]), pa.array(run[at].view(np.int64)), flat]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "reading", "at", "run", "slots"])
+                for size in [n, *shorter] if reading == LITERAL else [n]:
+                    run = windows(word, size) + np.uint64(reading)
+                    good = (doc[: len(run)] == doc[size - 1 :][: len(run)]) & (2 * (plain[size:][: len(run)] - plain[: len(run)]) >= size)
+                    if only is not None:
+                        good &= passes(only, run)
+                    elif size < n:
+                        good &= np.diff(first)[doc[: len(run)]] == size
+                    elif reading == 0:
+                        templates = np.bincount(doc[: len(run)][good], minlength=len(some))
+                    elif reading == LITERAL:
+                        good &= (2 * templates < np.diff(first) - n + 1)[doc[: len(run)]]
+                    at = np.flatnonzero(good)
+                    slots = slot[at[:, None] + np.arange(size)].reshape(-1) if len(at) else slot[:0]
+                    flat = pa.ListArray.from_arrays(pa.array(np.arange(0, len(slots) + 1, size, dtype=np.int32)), pa.array(slots.view(np.int64)))
+                    columns = [part.column("key").take(pa.array(doc[at])), pa.array(np.full(len(at), reading, np.int32)), pa.array(at - first[doc[at]]), pa.array(run[at].view(np.int64)), flat]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "reading", "at", "run", "slots"])
 
     return texts.mapInArrow(hashed, f"key {texts.schema['key'].dataType.simpleString()}, reading int, at long, run long, slots array<long>")
 
@@ -116,15 +130,17 @@ def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_
 
     ``questions`` has ``item_id`` and ``text``.  A question counts if at least ``min_share`` of its runs of ``run_words``
     template words follow each other in a document as they do in the question, with consistent slots, in one of the
-    readings.  A few words more or less between them do no harm.  Questions shorter than a run, NULL and empty texts match nothing.  Repeated rows give one result.
+    readings.  A few words more or less between them do no harm.  Questions shorter than a run
+    count if all their words stand in a row.  NULL and empty texts match nothing.  Repeated rows give one result.
     """
     items = questions.select(F.col("item_id").alias("key"), F.coalesce("text", F.lit("")).alias("text")).distinct()
-    asked = template_runs(items, run_words)
+    asked = template_runs(items, run_words, range(1, run_words))
+    shorter = [r[0] for r in asked.select(F.size("slots").alias("words")).where(F.col("words") < run_words).distinct().collect()]
     passing = bit_filter(asked.select("run"), FILTER_BITS)
     asked = asked.select(F.col("key").alias("item_id"), "reading", F.col("at").alias("item_at"), "run", F.col("slots").alias("item_slots"))
     sizes = asked.groupBy("item_id", "reading").agg(F.count_distinct("item_at").alias("size"))
     keyed = docs.select(F.struct("doc_id", row_key("doc_id", "text").alias("row")).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    met = template_runs(keyed, run_words, passing).drop("reading").join(asked, "run").withColumn("shift", F.col("at") - F.col("item_at"))
+    met = template_runs(keyed, run_words, shorter, passing).drop("reading").join(asked, "run").withColumn("shift", F.col("at") - F.col("item_at"))
     met = staged(met, "question-runs")
     # Equal shifts, and near ones in two overlapping divisions, so that no border parts them in both.
     near = [F.floor((F.col("shift") + k) / SHIFTS) for k in (0, SHIFTS // 2)]

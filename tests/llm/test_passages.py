@@ -96,6 +96,14 @@ def test_names_that_begin_sentences_or_have_several_words(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 1)]
 
 
+def test_short_questions_and_questions_full_of_numbers(spark):
+    asked = ["What is 3 + 14 + 15 + 92 + 65 + 35 + 89 + 79?", "Who wrote the Iliad?"]
+    rows = [(1, f"Sums. {asked[0]} Easy."), (2, "What is 4 + 15 + 16 + 93 + 66 + 36 + 90 + 80?"), (3, f"Quiz: {asked[1].lower()}"), (4, "Who wrote this? The Iliad is old.")]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    found = contamination.contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.share) for r in found) == [(1, 0, 1.0), (3, 1, 1.0)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     items = spark.createDataFrame([], "item_id long, text string")

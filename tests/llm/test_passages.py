@@ -63,6 +63,13 @@ def test_boilerplate_lines(spark):
         assert found[i] == (kept, int(cut))
 
 
+def test_short_boilerplate_lines(spark):
+    rows = [(i, f"This is the own text of page {i}, which says enough.\nLog in\n}}\n{'Yes.' if i < 12 else 'No'}", f"s{i % 9}") for i in range(45)]
+    rows += [(100 + i, f"One text that has many copies, all but alike.\nIts end\n{i}", f"s{i % 9}") for i in range(45)]
+    found = {r.doc_id: r.text for r in line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: text.replace("Log in\n", "") for i, text, _ in rows}
+
+
 def test_estimates_near_the_threshold_are_counted(spark):
     lines = spark.createDataFrame([(line, f"site{s}") for line in range(40) for s in range(480 + line)], "line long, site string")
     assert sorted(r.line for r in line_spread.spread_lines(lines, 500).collect()) == list(range(20, 40))

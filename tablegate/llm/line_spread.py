@@ -33,9 +33,9 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8
 
     A line counts without the white space around it.  Lines of under ``min_chars`` characters need a letter, and
     ``min_texts`` different texts beside the sites.  Texts differ here if their longest other lines do, so that near copies
-    of one text count once.  If longer lines on many sites make up more than ``most_of_text`` of a text, the text itself is
-    a copy that many sites carry; it stays whole, for the removal of duplicate documents to judge.  NULL sites count as one
-    site.  NULL texts become empty.  Repeated rows are treated alike.  A column ``n_removed_lines`` of the input is replaced.
+    of one text count once.  Lines in so many texts go whatever part of a text they make up.  If other lines on many sites
+    make up more than ``most_of_text`` of a text, the text itself is a copy that many sites carry; they stay, for the
+    removal of duplicate documents to judge.  NULL sites count as one site.  NULL texts become empty.  Repeated rows are treated alike.  A column ``n_removed_lines`` of the input is replaced.
     """
     columns = [c for c in docs.columns if c != "n_removed_lines"]
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
@@ -51,11 +51,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8
     common = spread_lines(spread.where("other IS NOT NULL"), min_texts, "other").withColumn("common", F.lit(True))
     spread = spread.join(common, "line", "left").select("row", "at", "size", F.coalesce("common", F.lit(False)).alias("common"))
     places = spread.where((F.col("size") >= min_chars) | F.col("common")).groupBy("row").agg(F.collect_set(F.struct("at", "size", "common")).alias("places"))
-    copied = F.aggregate(F.filter("places", lambda p: p["size"] >= min_chars), F.lit(0).cast("long"), lambda s, p: s + p["size"])
+    copied = F.aggregate(F.filter("places", lambda p: ~p["common"]), F.lit(0).cast("long"), lambda s, p: s + p["size"])
     places = places.select("row", "places", copied.alias("copied"))
 
     joined = keyed.join(places, "row", "left")
-    boiler = F.filter("places", lambda p: F.col("copied") <= most_of_text * F.length("doc.text"))
+    boiler = F.filter("places", lambda p: p["common"] | (F.col("copied") <= most_of_text * F.length("doc.text")))
     joined = joined.select("doc", F.coalesce(F.transform(boiler, lambda p: p["at"]), F.array().cast("array<int>")).alias("at"))
     left = F.array_join(F.filter(F.split("doc.text", "\n"), lambda line, at: ~F.array_contains(F.col("at"), at)), "\n")
     text = F.when(F.size("at") > 0, left).otherwise(F.col("doc.text"))

@@ -70,6 +70,14 @@ def test_short_boilerplate_lines(spark):
     assert found == {i: text.replace("Log in\n", "") for i, text, _ in rows}
 
 
+def test_short_pages_of_mostly_boilerplate(spark):
+    footer = "All rights reserved by the owner, who may be reached by letter."
+    copy = "A text that nine sites carry as it is.\nIt has two lines of its own."
+    rows = [(i, f"Page {i}\n{footer}", f"s{i % 9}") for i in range(45)] + [(100 + i, f"{copy}\n{footer}", f"s{i}") for i in range(9)]
+    found = {r.doc_id: r.text for r in line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == {i: text.replace(f"\n{footer}", "") for i, text, _ in rows}
+
+
 def test_estimates_near_the_threshold_are_counted(spark):
     lines = spark.createDataFrame([(line, f"site{s}") for line in range(40) for s in range(480 + line)], "line long, site string")
     assert sorted(r.line for r in line_spread.spread_lines(lines, 500).collect()) == list(range(20, 40))

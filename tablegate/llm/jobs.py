@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``benchmark``.
+"""Ready-made jobs over a folder with the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``.
 
 Each takes ``(spark, folder)`` and returns one row per document, or per piece or finding, with the digests by which
 results are compared between runs.  Tokenising jobs find their vocabulary in the folder that ``TOKENIZER_DIR`` names.
@@ -11,14 +11,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.llm import contamination, line_spread, packing, quality_model, quality_rules, secrets, sentence_spans, simhash, substrings, token_store
+from tablegate.llm import (
+    alignment,
+    contamination,
+    line_spread,
+    packing,
+    pieces,
+    prefix_trie,
+    quality_model,
+    quality_rules,
+    secrets,
+    sentence_spans,
+    simhash,
+    substrings,
+    token_store,
+)
+from tablegate.llm.texts import staged
 from tablegate.session import scratch_path
 from tablegate.sources.tables import read_table
 
 
+def vocabulary(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary() -> str:
     """The vocabulary that packing and the token store use."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return vocabulary("word_bpe_49k.json")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +106,26 @@ def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_report(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures of every document and whether it passes the quality rules."""
     return quality_rules.repetition_report(read_table(spark, folder, "documents"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's SentencePiece ids, and a digest of the text they decode to."""
+    found = pieces.encoded_pieces(read_table(spark, folder, "documents"), vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    docs = read_table(spark, folder, "documents")
+    aligned = alignment.aligned_texts(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    found = alignment.rated_texts(staged(aligned.withColumn("groups", digest), "aligned-texts"))
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def conversation_trie(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree of all conversation beginnings, after each conversation has taken over up to 8 turns from a near one."""
+    turns = prefix_trie.numbered_turns(read_table(spark, folder, "conversations"))
+    shared = F.crc32(F.col("conv_id").cast("string")) % 9
+    branched = prefix_trie.branched(turns, F.col("conv_id") - F.col("conv_id") % 5, shared)
+    return prefix_trie.prefix_nodes(branched)

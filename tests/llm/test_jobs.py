@@ -9,7 +9,7 @@ import corpus_pipeline
 from tablegate.llm import jobs
 from tests.conftest import data_root
 
-PER_DOCUMENT = [jobs.near_duplicate_documents, jobs.repeated_strings, jobs.secret_spans, jobs.repeated_passages, jobs.stored_tokens, jobs.quality_scores, jobs.boilerplate_lines, jobs.repetition_report]
+PER_DOCUMENT = [jobs.near_duplicate_documents, jobs.repeated_strings, jobs.secret_spans, jobs.repeated_passages, jobs.stored_tokens, jobs.quality_scores, jobs.boilerplate_lines, jobs.repetition_report, jobs.piece_ids, jobs.tokenizer_alignment]
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

@@ -1,114 +1,117 @@
 """Alignment of two tokenizers: which of their tokens cover the same bytes, and how often each pair does so.
 
-Both id lists are cut into groups wherever tokens of both end at the same byte.  Neither tokenizer joins a word with the
-single space after it, so texts are aligned word by word and workers remember the groups of words.
+Both id lists are cut into groups wherever tokens of both end at the same byte.  The texts of a slice are aligned
+together: their tokens form one long list on each side, which both end where a text ends.
 """
 
 from __future__ import annotations
 
-import os
+import base64
 import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablegate.llm import pieces
 from tablegate.llm.texts import slices, staged, with_text
 
-# Words remembered by each worker process, in two generations, with their groups and links; about 200 MB.
-REMEMBERED = 300_000
 # Texts whose links are counted together before the shuffle, in bytes; a longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
-# Cuts only before a space after something visible.  Python counts more characters as white space than the tokenizers do,
-# which merely leaves some words uncut.
-_WORD = re.compile(r"\s*\S+(?:[^\S ]\s*(?:\S+|\Z))*|\s+")
+# How the byte-level vocabulary splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = re.compile(r"\s{5000}")
+# What follows an id in a list of groups.
+_NEXT_TOKEN, _NEXT_SIDE, _NEXT_GROUP = range(3)
 
 
-def groups_of(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> list[tuple[list[int], list[int], list[tuple[int, int]]]]:
-    """The shortest slices of two id lists that cover the same bytes, each with the pairs of ids that overlap in it.
-
-    ``a_ends`` and ``b_ends`` are the offsets at which tokens end; a token without bytes belongs to no group.
-    """
-    a_at, b_at = ({end: i + 1 for i, end in enumerate(ends)} for ends in (a_ends, b_ends))
-    groups, i, j = [], 0, 0
-    for end in sorted(a_at.keys() & b_at.keys()):
-        links, x, y = [], i, j
-        while x < a_at[end] and y < b_at[end]:
-            links.append((a[x], b[y]))
-            x_end, y_end = a_ends[x], b_ends[y]
-            x += x_end <= y_end
-            y += y_end <= x_end
-        groups.append((a[i : a_at[end]], b[j : b_at[end]], links))
-        i, j = a_at[end], b_at[end]
-    return groups
+def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each side stand before each offset at which tokens of both end."""
+    a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
+    common = sorted(a_at.keys() & b_at.keys())
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
 
 
 class Aligner:
-    """Remembers for every word: numbers of tokens, groups and links; the groups as text; the links as pair codes."""
-
-    def __init__(self, byte_vocabulary: str, piece_model: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        self.bytes_tokenizer = Tokenizer.from_file(byte_vocabulary)
-        self.bytes_tokenizer.encode_special_tokens = True
-        # A byte-level token has one character for each byte.
-        if not isinstance(self.bytes_tokenizer.pre_tokenizer, ByteLevel) or self.bytes_tokenizer.normalizer:
-            raise ValueError(f"{byte_vocabulary} is no plain byte-level vocabulary")
-        self.a_size = {i: len(t) for t, i in self.bytes_tokenizer.get_vocab().items()}
-        self.pieces = pieces.encoder(piece_model)
-        model = self.pieces.model
-        self.b_bytes = [
-            bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace(pieces.SPACE, " ").encode()
-            for i, p in enumerate(self.pieces.piece)
-        ]
-        self.known: dict[str, tuple | None] = {}
-        self.before: dict[str, tuple | None] = {}
-
-    def _align(self, word: str, a: list[int]) -> tuple | None:
-        """None if the two tokenizers read different bytes."""
-        b = self.pieces.word_ids(word.replace(" ", pieces.SPACE))
-        parts = [self.b_bytes[i] for i in b]
-        if b"".join(parts) != word.encode():
-            return None
-        groups = groups_of(a, list(accumulate(self.a_size[i] for i in a)), b, list(accumulate(map(len, parts))))
-        text = ";".join([",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y, _ in groups])
-        codes = [x << 32 | y for _, _, links in groups for x, y in links]
-        return len(a), len(b), len(groups), len(codes), text, np.array(codes, np.int64).tobytes()
-
-    def words(self, texts: list[str]) -> list[list[tuple | None]]:
-        """What is known of every text's words; new ones are encoded together."""
-        if len(self.known) > REMEMBERED // 2:
-            self.known, self.before = {}, self.known
-        cut = [_WORD.findall(" " + t) if t else [] for t in texts]
-        new = []
-        for word in {w for words in cut for w in words if w not in self.known}:
-            if word in self.before:
-                self.known[word] = self.before[word]
-            else:
-                new.append(word)
-        for word, encoded in zip(new, self.bytes_tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = self._align(word, encoded.ids)
-        return [[self.known[w] for w in words] for words in cut]
+    """Aligns texts under a byte-level vocabulary (as ranks) and a SentencePiece model."""
+
+    def __init__(self, byte_ranks: str, piece_model: str):
+        from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
+
+        with open(byte_ranks, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=piece_model)
+        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.a_size, self.b_size = (np.fromiter(map(len, tokens), np.int64) for tokens in (sorted(ranks, key=ranks.get), self.b_bytes))
+        self.n_ids = max(len(ranks), len(pieces))
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
+
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
+        """Both ids of every text, without those of texts that the second tokenizer does not read as the same bytes.
+
+        The first one always keeps the bytes.
+        """
+        a = [self._byte_level(" " + t if t else "") for t in texts]
+        b = self.b.encode(texts, num_threads=1)
+        for k, text in enumerate(texts):
+            if b"".join(map(self.b_bytes.__getitem__, b[k])) != (" " + text).encode():
+                a[k], b[k] = a[k][:0], []
+        return a, b
+
+    def _byte_level(self, text: str) -> np.ndarray:
+        if _LONG_SPACE.search(text):  # the encoder's own pattern matcher runs out of stack there
+            parts = regex.findall(SPLIT_PATTERN, text)
+            return np.fromiter(chain.from_iterable(self.a._encode_single_piece(p) for p in parts), np.uint32)
+        return self.a.encode_to_numpy(text, disallowed_special=())
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For every text, its numbers of tokens, groups and links, and the groups as text; all links, each as one number."""
+        lists = self.encode(texts)
+        n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(texts)) for ids in lists)
+        a, b = np.concatenate(lists[0]).astype(np.int64), np.fromiter(chain.from_iterable(lists[1]), np.int64, n_b.sum())
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_cut, b_cut = common_cuts(a_ends, b_ends)
+
+        # Two tokens overlap in one stretch without an end inside, so each end on either side closes one link.
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.diff(ends, prepend=0) > 0]
+        links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+        text_a = np.cumsum(n_a)
+        stop = np.append(0, a_ends)[text_a]
+        link_stop, group_stop = np.searchsorted(ends, stop, "right"), np.searchsorted(a_cut, text_a, "right")
+
+        # In writing, a group's first side stands after the second sides of earlier groups.
+        a_size, b_size = np.diff(a_cut, prepend=0), np.diff(b_cut, prepend=0)
+        order = np.empty(len(a) + len(b), np.int64)
+        a_mark, b_mark = np.full(len(a), _NEXT_TOKEN), np.full(len(b), _NEXT_TOKEN)
+        a_mark[a_cut - 1], b_mark[b_cut - 1] = _NEXT_SIDE, _NEXT_GROUP
+        order[np.arange(len(a)) + np.repeat(b_cut - b_size, a_size)] = a + self.n_ids * a_mark
+        order[np.arange(len(b)) + np.repeat(a_cut, b_size)] = b + self.n_ids * b_mark
+        written = list(map(self.written.__getitem__, order.tolist()))
+        token_stop = np.cumsum(n_a + n_b).tolist()
+        groups = ["".join(written[i:j])[:-1] for i, j in zip([0, *token_stop], token_stop)]
+        counts = np.stack([n_a, n_b, np.diff(group_stop, prepend=0), np.diff(link_stop, prepend=0)])
+        return counts, groups, links
 
 
 @lru_cache(maxsize=1)
-def aligner(byte_vocabulary: str, piece_model: str) -> Aligner:
+def aligner(byte_ranks: str, piece_model: str) -> Aligner:
     """One aligner for each worker process."""
-    return Aligner(byte_vocabulary, piece_model)
+    return Aligner(byte_ranks, piece_model)
 
 
 _COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def aligned_texts(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+def aligned_texts(docs: DataFrame, byte_ranks: str, piece_model: str) -> DataFrame:
     """Every text's token groups under two tokenizers, and its links between their ids.
 
     Columns: ``doc_id``; ``n_a, n_b, n_groups, n_links``; ``groups`` (``a1,a2|b1;a3|b2``); ``block``, which is shared by
@@ -121,23 +124,18 @@ def aligned_texts(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> Da
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = aligner(byte_vocabulary, piece_model).words
+        align = aligner(byte_ranks, piece_model).align
         for part in slices(batches, size_bytes=BLOCK_BYTES):
-            rows, groups, codes = [], [], []
-            for small in slices(iter([part])):
-                for found in words(small.column("text").to_pylist()):
-                    if None in found:
-                        found = []
-                    rows.append([sum(w[k] for w in found) for k in range(4)])
-                    groups.append(";".join([w[4] for w in found]))
-                    codes.append(b"".join([w[5] for w in found]))
-            pairs, at, n = np.unique(np.frombuffer(b"".join(codes), np.int64), return_inverse=True, return_counts=True)
-            ends = np.cumsum([r[3] for r in rows])
-            links = [x.astype("<u4").tobytes() for x in np.split(at, ends[:-1])]
+            found = [align(small.column("text").to_pylist()) for small in slices(iter([part]))]
+            counts = np.concatenate([c for c, _, _ in found], axis=1)
+            groups = pa.array(chain.from_iterable(g for _, g, _ in found), pa.string())
+            pairs, at, n = np.unique(np.concatenate([x for _, _, x in found]), return_inverse=True, return_counts=True)
+            del found
+            links = [x.tobytes() for x in np.split(at.astype("<u4"), np.cumsum(counts[3])[:-1])]
             listed = pa.StructArray.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n.astype(np.int64))], ["a", "b", "n"])
-            first = pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * len(rows), pa.int32()), listed)
+            first = pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * part.num_rows, pa.int32()), listed)
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), *(pa.array(c, pa.int64()) for c in zip(*rows)), pa.array(groups), pa.array([uuid.uuid4().hex] * len(rows)), pa.array(links, pa.binary()), first],
+                [part.column("doc_id"), *map(pa.array, counts), groups, pa.array([uuid.uuid4().hex] * part.num_rows), pa.array(links, pa.binary()), first],
                 ["doc_id", *_COUNTS, "groups", "block", "links", "pairs"],
             )
 

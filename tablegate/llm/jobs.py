@@ -117,7 +117,7 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
     docs = read_table(spark, folder, "documents")
-    aligned = alignment.aligned_texts(docs, vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    aligned = alignment.aligned_texts(docs, vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model"))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     found = alignment.rated_texts(staged(aligned.withColumn("groups", digest), "aligned-texts"))
     return found.withColumnRenamed("groups", "groups_sha256")

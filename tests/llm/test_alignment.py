@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -11,17 +12,17 @@ from tablegate.llm.jobs import vocabulary
 from tablegate.llm.texts import staged
 
 # Made-up texts: odd white space, special names, a character that one tokenizer reads as a space, and repeated texts.
-TEXTS = ["The unaligned tokenisation, of words.", "", None, " two  spaces\n\n and\r\n\tlines \n", "<|endoftext|> <s>", "not▁here", "漢字 naïve 😀\x00\x1f x", "a\x1cb \x1c c", "word " * 3000, "z" * 5000, "it's I'll 12,345.67 ", "The unaligned tokenisation, of words."]
+TEXTS = ["The unaligned tokenisation, of words.", "", None, " two  spaces\n\n and\r\n\tlines \n", "<|endoftext|> <s>", "not▁here", "漢字 naïve 😀\x00\x1f x", "a\x1cb \x1c c", "word " * 3000, "z" * 5000, "a" + " " * 300_000 + "b\n", "it's I'll 12,345.67 ", "The unaligned tokenisation, of words."]
 
 
 @pytest.fixture(scope="module")
 def files():
-    return vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return vocabulary("byte_bpe_50k.tiktoken"), vocabulary("piece_bpe_32k.model")
 
 
 def _brute_force(texts, files):
     """Per text: numbers of tokens, the groups as text, and all pairs of overlapping tokens."""
-    first, second = Tokenizer.from_file(files[0]), SentencePieceProcessor(model_file=files[1])
+    first, second = Tokenizer.from_file(vocabulary("byte_bpe_50k.json")), SentencePieceProcessor(model_file=files[1])
     first.encode_special_tokens = True
     out = []
     for text in texts:
@@ -61,9 +62,9 @@ def test_groups_and_counts_equal_brute_force(spark, files, monkeypatch):
     assert {r.doc_id: tuple(r) for r in found.collect()} == want
 
 
-def test_slices_end_where_both_end():
-    groups = alignment.groups_of([1, 2, 3], [2, 5, 6], [7, 8, 9], [3, 5, 6])
-    assert groups == [([1, 2], [7, 8], [(1, 7), (2, 7), (2, 8)]), ([3], [9], [(3, 9)])]
+def test_cuts_where_both_end():
+    a_cut, b_cut = alignment.common_cuts(np.array([2, 5, 6]), np.array([3, 5, 6]))
+    assert a_cut.tolist() == [2, 3] and b_cut.tolist() == [2, 3]
 
 
 def test_no_texts(spark, files):

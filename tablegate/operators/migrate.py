@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions import sqltext
 from tablegate.functions.checks import FAIL, PASS, q
+from tablegate.functions.sqlscope import scoped_rename
 from tablegate.operators import impact
 from tablegate.sources.store import TableStore
 
@@ -38,52 +38,69 @@ def validate_backfill(df: DataFrame, old: str, new: str) -> DataFrame:
     return wide.withColumn("status", F.when(F.col("mismatches") == 0, F.lit(PASS)).otherwise(F.lit(FAIL)))
 
 
-def rewrite_references(objects: DataFrame, table: str, old: str, new: str) -> DataFrame:
-    """Rename ``old`` to ``new`` in the definitions in which ``table`` is the only table.
+def rename_definitions(objects: DataFrame, table: str, old: str, new: str, columns: list[str]) -> DataFrame:
+    """The definitions that a rename of ``table.old`` changes: ``object_name, object_type, renamed_mentions, new_definition``.
 
-    Elsewhere a column of that name may belong to another table.  Those definitions stay as they are and still count
-    as references, so the old column is kept until someone has reviewed them.
+    The new text works on the renamed table and returns what the old one returned, under the same column names.  A star
+    over the table counts as a change without mentions.  ``columns`` are the table's columns before the rename, in order.
     """
-    clean = sqltext.clean_sql(F.col("definition"))
-    certain = sqltext.names(clean, table) & sqltext.names_only_table(clean, table)
-    renamed = sqltext.rename_identifier(F.col("definition"), old, new)
-    return objects.withColumn("definition", F.when(certain, renamed).otherwise(F.col("definition")))
+    found = objects.withColumn("_renamed", scoped_rename(F.col("definition"), table, old, new, columns))
+    return found.where("_renamed.mentions > 0 OR _renamed.starred").select(
+        "object_name", "object_type", F.col("_renamed.mentions").alias("renamed_mentions"), F.col("_renamed.definition").alias("new_definition")
+    )
+
+
+def rewrite_references(objects: DataFrame, table: str, old: str, new: str, columns: list[str], only: Column | None = None) -> DataFrame:
+    """All objects, with ``table.old`` renamed to ``new`` in the definitions that ``only`` admits (all by default)."""
+    renamed = scoped_rename(F.col("definition") if only is None else F.when(only, F.col("definition")), table, old, new, columns)
+    return objects.withColumn("definition", F.coalesce(renamed["definition"], F.col("definition")))
 
 
 def move_bindings(bindings: DataFrame, table: str, column: str, replacement: str | None) -> DataFrame:
     """Repoint bindings on ``table.column`` (case and spaces ignored) to ``replacement``, or remove them."""
-    on_column = (F.col("table_name") == table) & (F.lower(F.trim(F.col("column_name"))) == column.lower())
+    on_column = _on_column(table, column)
     if replacement is None:
         return bindings.where(~on_column)
     return bindings.withColumn("column_name", F.when(on_column, F.lit(replacement)).otherwise(F.col("column_name")))
 
 
-def retire_column(store: TableStore, name: str, column: str, objects: str, bindings: str,
-                  replacement: str | None = None, count_star_reads: bool = True) -> DataFrame:
-    """Drop ``column`` from ``name`` once nothing references it; move or remove its bindings.
+def _on_column(name: str, column: str) -> Column:
+    return (F.col("table_name") == name) & (F.lower(F.trim(F.col("column_name"))) == column.lower())
+
+
+RETIRED_DDL = "table_name string, column_name string, remaining_references bigint, views_repointed bigint, bindings_moved bigint, dropped boolean"
 
-    ``objects`` and ``bindings`` name versioned tables of the same store.  While
-    references remain the call is refused and nothing changes.  A rename may
-    pass ``count_star_reads=False``: a ``SELECT *`` reader sees the new column
-    in place of the old one and needs no rewrite.
+
+def retire_column(store: TableStore, name: str, column: str, objects: str, bindings: str, replacement: str | None = None) -> DataFrame:
+    """Drop ``column`` from ``name`` once only views reference it; repoint them and move or remove its metric bindings.
+
+    ``objects`` and ``bindings`` name versioned tables of the same store.  Objects other than views that name the column
+    must be changed by their owners first: while any remains, or while views do and there is no ``replacement``, the call
+    is refused before anything is written.  Readers of ``*`` are no references.
     """
     spark = store.spark
-    refs = impact.find_references(store.read(objects), name, column)
-    if not count_star_reads:
-        refs = refs.where(F.col("column_mentions") > 0)
-    remaining = refs.count()
-    moved = 0
-    dropped = remaining == 0
-    if dropped:
-        current = store.read(bindings)
-        on_column = (F.col("table_name") == name) & (F.lower(F.trim(F.col("column_name"))) == column.lower())
-        moved = current.where(on_column).count() if replacement is not None else 0
+    is_view = F.col("object_type") == "VIEW" if replacement else F.lit(False)
+    refs = impact.find_references(store.read(objects), name, column).where("column_mentions > 0")
+    remaining, views = refs.agg(F.count_if(~is_view), F.count_if(is_view)).first()
+    if remaining:
+        return spark.createDataFrame([(name, column, remaining, 0, 0, False)], RETIRED_DDL)
+    columns = [c for c in store.read(name).columns if c != replacement]
+    if views:
+        repointed = rewrite_references(store.read(objects), name, column, replacement, columns, only=is_view)
+        store.publish(objects, store.write_version(objects, repointed))
+    moved = _drop_column(store, name, column, bindings, replacement)
+    return spark.createDataFrame([(name, column, 0, views, moved, True)], RETIRED_DDL)
+
+
+def _drop_column(store: TableStore, name: str, column: str, bindings: str, replacement: str | None) -> int:
+    """Moves the bindings, then drops the column; returns how many bindings moved.  Steps done before are skipped."""
+    current = store.read(bindings)
+    on_column = current.where(_on_column(name, column)).count()
+    if on_column:
         store.publish(bindings, store.write_version(bindings, move_bindings(current, name, column, replacement)))
+    if column in store.read(name).columns:
         store.publish(name, store.write_version(name, store.read(name).drop(column)))
-    return spark.createDataFrame(
-        [(name, column, int(remaining), int(moved), bool(dropped))],
-        "table_name string, column_name string, remaining_references bigint, bindings_moved bigint, dropped boolean",
-    )
+    return on_column if replacement else 0
 
 
 PROGRESS_DDL = "step string, state string, detail string, finished_at timestamp_ntz"
@@ -106,16 +123,17 @@ def _record(store: TableStore, progress: str, step: str, state: str, detail: str
 
 def column_rename_migration(store: TableStore, name: str, old: str, new: str, objects: str, bindings: str,
                             progress: str | None = None) -> DataFrame:
-    """Rename ``old`` to ``new`` in four recorded phases; a rerun skips the phases already done.
+    """Rename ``old`` to ``new`` in four recorded phases; a rerun continues where the last one stopped.
 
-    1. backfill ``new`` from ``old``; 2. validate (stop on any mismatch);
-    3. rewrite references that are certain; 4. repoint bindings and retire ``old``, refused while references remain to
-    be reviewed.  Returns the progress log.
+    1. backfill ``new`` from ``old``; 2. validate (stop on any mismatch); 3. rewrite every definition that means the
+    column or reads it by a star; 4. move the bindings and drop ``old``, refused while a definition still means it.  A
+    phase that wrote its result but was stopped before its log entry finds the result and goes on.  Returns the log.
     """
     progress = progress or f"{name}__migration"
     done = _done_steps(store, progress)
     if "BACKFILL" not in done:
-        backfill_column(store, name, old, new)
+        if new not in store.read(name).columns:
+            backfill_column(store, name, old, new)
         _record(store, progress, "BACKFILL", "DONE", f"version {store.current_version(name)}")
     if "VALIDATE" not in done:
         check = validate_backfill(store.read(name), old, new).first()
@@ -123,14 +141,14 @@ def column_rename_migration(store: TableStore, name: str, old: str, new: str, ob
             _record(store, progress, "VALIDATE", "FAILED", f"{check.mismatches} mismatches")
             return store.read(progress)
         _record(store, progress, "VALIDATE", "DONE", f"{check.rows} rows, 0 mismatches")
+    columns = [c for c in store.read(name).columns if c != new]
     if "UPDATE_REFERENCES" not in done:
-        store.publish(objects, store.write_version(objects, rewrite_references(store.read(objects), name, old, new)))
+        store.publish(objects, store.write_version(objects, rewrite_references(store.read(objects), name, old, new, columns)))
         _record(store, progress, "UPDATE_REFERENCES", "DONE", f"objects version {store.current_version(objects)}")
     if "RETIRE" not in done:
-        result = retire_column(store, name, old, objects, bindings, replacement=new, count_star_reads=False).first()
-        state = "DONE" if result.dropped else "REFUSED"
-        _record(store, progress, "RETIRE", state,
-                f"{result.remaining_references} references remain, {result.bindings_moved} bindings moved")
+        remaining = rename_definitions(store.read(objects), name, old, new, columns).count()
+        moved = 0 if remaining else _drop_column(store, name, old, bindings, new)
+        _record(store, progress, "RETIRE", "REFUSED" if remaining else "DONE", f"{remaining} references remain, {moved} bindings moved")
     return store.read(progress)
 
 

@@ -14,7 +14,7 @@ from tablegate.operators import migrate, regression, release
 from tablegate.plans.quality import FLIGHT_NUMERIC, MONITOR_AS_OF
 from tablegate.plans.release import flight_required_rules
 from tablegate.sources.store import TableStore
-from tablegate.sources.tables import table_path
+from tablegate.sources.tables import read_table, table_path
 
 
 def staged_estate(spark: SparkSession, folder: str, names: dict[str, str]) -> TableStore:
@@ -38,12 +38,31 @@ def backfill_column(spark: SparkSession, folder: str) -> DataFrame:
 BACKFILL_COLUMN_SQL = "SELECT flight_id, flight_id AS flight_code, scheduled_departure, load_date FROM flights"
 
 
+def rename_definitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every definition that renaming ops.flights.flight_id to flight_code changes, in its old and its new version.
+
+    The new definitions are published as the next version of the estate's objects; the previous one stays readable.
+    """
+    store = staged_estate(spark, folder, {"ops.object_definitions": "object_definitions"})
+    objects = store.read("ops.object_definitions")
+    args = ("ops.flights", "flight_id", "flight_code", read_table(spark, folder, "flights").columns)
+    version = store.write_version("ops.object_definitions", migrate.rewrite_references(objects, *args))
+    changed = migrate.rename_definitions(store.read_version("ops.object_definitions", 1), *args)
+    store.publish("ops.object_definitions", version)
+    return changed
+
+
 def retire_column(spark: SparkSession, folder: str) -> DataFrame:
-    """Try to retire ops.flights.flight_id in favour of flight_code; refused while references remain."""
-    store = staged_estate(spark, folder, ESTATE)
-    migrate.backfill_column(store, "ops.flights", "flight_id", "flight_code")
-    return migrate.retire_column(store, "ops.flights", "flight_id", "ops.object_definitions", "ops.metric_bindings",
-                                 replacement="flight_code")
+    """Retire two columns of ops.flights in favour of copies under a new name, each from the same start.
+
+    flight_id is refused, because jobs and tables still name it; delay_minutes is named by views only and goes.
+    """
+    found = []
+    for column, replacement in (("flight_id", "flight_code"), ("delay_minutes", "delay_min")):
+        store = staged_estate(spark, folder, ESTATE)
+        store.publish("ops.flights", 1, computed={replacement: column})
+        found.append(migrate.retire_column(store, "ops.flights", column, "ops.object_definitions", "ops.metric_bindings", replacement))
+    return reduce(DataFrame.unionByName, found)
 
 
 def column_rename_migration(spark: SparkSession, folder: str) -> DataFrame:

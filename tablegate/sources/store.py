@@ -88,10 +88,14 @@ class TableStore:
         self.spark.sql(f"ALTER TABLE {self.version_table(name, version)} SET TBLPROPERTIES ('registered' = 'true')")
         return version
 
-    def publish(self, name: str, version: int, comment: str | None = None) -> None:
-        """Point the view ``name`` at ``version``, described by ``comment``; readers switch atomically."""
+    def publish(self, name: str, version: int, comment: str | None = None, computed: dict[str, str] | None = None) -> None:
+        """Point the view ``name`` at ``version``, described by ``comment``; readers switch atomically.
+
+        ``computed`` adds columns by name and SQL expression, which are evaluated on reading.
+        """
+        extra = "".join(f", {expression} AS `{column}`" for column, expression in (computed or {}).items())
         described = "" if comment is None else "COMMENT '" + comment.replace("\\", "\\\\").replace("'", "\\'") + "'"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} {described} AS SELECT * FROM {self.version_table(name, version)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.view(name)} {described} AS SELECT *{extra} FROM {self.version_table(name, version)}")
 
     def comment(self, name: str) -> str | None:
         """The comment that the published table carries in the catalog."""

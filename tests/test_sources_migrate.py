@@ -51,8 +51,19 @@ def test_replace_table_replaces_earlier_content(spark):
 
 
 def test_retire_is_refused_while_referenced(spark, sf0001):
-    out = migrate_plans.retire_column(spark, sf0001).first()
-    assert out.remaining_references > 0 and out.bindings_moved == 0 and out.dropped is False
+    found = {r.column_name: r for r in migrate_plans.retire_column(spark, sf0001).collect()}
+    refused, retired = found["flight_id"], found["delay_minutes"]
+    assert refused.remaining_references > 0 and not refused.dropped
+    assert refused.views_repointed == refused.bindings_moved == retired.remaining_references == 0
+    assert retired.views_repointed > 0 and retired.dropped
+
+
+def test_refused_retirement_writes_nothing(spark):
+    store = small_estate(spark, ["SELECT k FROM ops.t"])
+    before = [store.versions(n) for n in ("ops.t", "ops.o", "ops.b")]
+    out = migrate.retire_column(store, "ops.t", "k", "ops.o", "ops.b").first()  # no column to repoint the view to
+    assert (out.remaining_references, out.dropped) == (1, False)
+    assert [store.versions(n) for n in ("ops.t", "ops.o", "ops.b")] == before
 
 
 def test_retire_drops_when_unreferenced(spark):
@@ -71,10 +82,9 @@ def test_retire_drops_when_unreferenced(spark):
     assert store.read_version("ops.t", 1).columns == ["a", "b"]
 
 
-def test_rename_keeps_the_column_while_joins_need_review(spark, sf0001):
+def test_rename_finishes_on_the_whole_estate(spark, sf0001):
     log = [(r.step, r.state) for r in migrate_plans.column_rename_migration(spark, sf0001).collect()]
-    assert log.count(("BACKFILL", "DONE")) == 1
-    assert ("RETIRE", "REFUSED") in log and ("RETIRE", "DONE") not in log
+    assert sorted(log) == [(s, "DONE") for s in ("BACKFILL", "RETIRE", "UPDATE_REFERENCES", "VALIDATE")]
 
 
 def small_estate(spark, definitions):
@@ -87,35 +97,31 @@ def small_estate(spark, definitions):
     return store
 
 
-def test_only_certain_references_are_renamed(spark):
-    definitions = [
-        "SELECT K, t.k, old_k, 'k' FROM ops.t t -- k",
-        "SELECT 1 FROM ops.t JOIN ops.u USING (k)",
-        "CREATE TABLE ops.l (k INT REFERENCES ops.t (k))",
-        "INSERT INTO ops.u (k) SELECT k FROM ops.t",
-        "SELECT k FROM ops.t a, ops.u b",
-        "SELECT k FROM ops.u",
-        None,
-    ]
-    store = small_estate(spark, definitions)
-    found = {r.object_name: r.definition for r in migrate.rewrite_references(store.read("ops.o"), "ops.t", "k", "n").collect()}
-    assert found.pop("x.o0") == "SELECT n, t.n, old_k, 'k' FROM ops.t t -- k"
-    assert [found[f"x.o{i}"] for i in range(1, len(definitions))] == definitions[1:]
-
-
-@pytest.mark.parametrize("phase", ["validate_backfill", "rewrite_references", "retire_column", None])
-def test_rename_resumes_after_any_phase(spark, monkeypatch, phase):
-    store = small_estate(spark, ["SELECT k FROM ops.t"])
+@pytest.mark.parametrize("writes", range(0, 14, 2))
+def test_rename_resumes_after_any_write(spark, monkeypatch, writes):
+    """The job stops after so many writes to the store; the next run finishes it."""
+    store = small_estate(spark, ["SELECT t.k, u.k AS x FROM ops.t t JOIN ops.u u USING (k)"])
     args = (store, "ops.t", "k", "n", "ops.o", "ops.b")
-    if phase:
-        with monkeypatch.context() as stopped:
-            stopped.setattr(migrate, phase, lambda *a, **b: 1 / 0)
-            with pytest.raises(ZeroDivisionError):
-                migrate.column_rename_migration(*args)
+    done = []
+
+    def counted(write):
+        def run(*a, **b):
+            if len(done) == writes:
+                raise InterruptedError
+            done.append(write(*a, **b))
+            return done[-1]
+
+        return run
+
+    with monkeypatch.context() as stopped:
+        for name in ("publish", "append", "write_version"):
+            stopped.setattr(store, name, counted(getattr(store, name)))
+        with pytest.raises(InterruptedError):
+            migrate.column_rename_migration(*args)
     log = [(r.step, r.state) for r in migrate.column_rename_migration(*args).collect()]
     assert sorted(log) == [(s, "DONE") for s in ("BACKFILL", "RETIRE", "UPDATE_REFERENCES", "VALIDATE")]
     assert store.read("ops.t").columns == ["n"] and store.read("ops.b").first().column_name == "n"
-    assert store.read("ops.o").first().definition == "SELECT n FROM ops.t"
+    assert store.read("ops.o").first().definition == "SELECT t.n AS k, u.k AS x FROM ops.t t JOIN ops.u u ON t.n = u.k"
 
 
 def test_failed_validation_stops_migration(spark, monkeypatch):

@@ -1,8 +1,9 @@
 """Whole-table metrics recomputed when new data arrives, and whole-table duplicate counts on a stream.
 
 ``monitor_on_change`` keeps what each micro-batch adds to each metric (NULL counts, newest timestamp, rows for each key)
-in a table partitioned by batch and binding.  A replayed batch overwrites its own partitions, so it is harmless, and the
-whole-table value is the sum over all batches, equal to a batch evaluation over all rows.
+in a table partitioned by batch and binding, and the totals after each batch.  A replayed batch overwrites its own
+partitions, so it is harmless.  A batch adds to the totals of the batch before.  Which of its keys are new is looked up in
+a snapshot of all keys, of which only the parts with such keys are read, and in the batches since that snapshot.
 
 ``duplicate_monitor`` keeps per-key row counts in Spark's state store (the
 checkpoint) with a streaming aggregation and folds them each trigger.
@@ -13,7 +14,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,6 +68,59 @@ def _catch_up(spark: SparkSession, source: str, schema: StructType, bindings: li
         _write_parts(parts.join(missing, ["batch_id", "binding"], "left_semi"), f"{state}/parts")
 
 
+# Keys of a snapshot are split by hash, so that a batch reads the parts with its own keys only.
+KEY_PARTS = 256
+# So many batches after a snapshot, the keys since are folded into a new one.
+FOLD_AFTER = 16
+
+TOTALS_DDL = "binding string, n bigint, keys bigint, newest timestamp_ntz, snapshot bigint"
+
+
+def _seen_keys(session: SparkSession, state: str, known: dict, batch_id: int, parts: list[int] | None = None) -> DataFrame:
+    """Columns ``binding, key``: all keys of earlier batches, from snapshots and the batches since; from ``parts`` only, if given."""
+    since = session.createDataFrame([(b, r.snapshot) for b, r in known.items()], "binding string, snapshot bigint")
+    newer = session.read.schema(PARTS_DDL).parquet(f"{state}/parts").where((F.col("batch_id") < batch_id) & F.col("key").isNotNull())
+    found = newer.join(F.broadcast(since), "binding").where("batch_id > snapshot").select("binding", "key")
+    for snapshot in sorted({r.snapshot for r in known.values() if r.snapshot >= 0}):
+        folded = session.read.schema("key string, binding string, part int").parquet(f"{state}/keys-{snapshot}")
+        folded = folded.where(F.col("binding").isin([b for b, r in known.items() if r.snapshot == snapshot]))
+        found = found.union((folded if parts is None else folded.where(F.col("part").isin(parts))).select("binding", "key"))
+    return found
+
+
+def _add_to_totals(session: SparkSession, state: str, names: list[str], batch_id: int) -> DataFrame:
+    """Whole-table ``n``, ``keys`` and ``newest`` of each binding after a batch whose parts are written."""
+    parts = session.read.schema(PARTS_DDL).parquet(f"{state}/parts").where(F.col("binding").isin(names) & (F.col("batch_id") <= batch_id))
+    known = {}
+    if table_exists(session, f"{state}/totals"):
+        earlier = session.read.schema(f"{TOTALS_DDL}, batch_id bigint").parquet(f"{state}/totals").where(F.col("batch_id") < batch_id)
+        latest = earlier.agg(F.max("batch_id")).first()[0]
+        known = {r.binding: r for r in earlier.where(F.col("batch_id") == latest).collect() if r.binding in names}
+    measures = [F.sum("n").alias("n"), F.max("newest").alias("newest")]
+    new = [b for b in names if b not in known]
+    counted = parts.where(F.col("binding").isin(new)).groupBy("binding", "key").agg(*measures)
+    rows = [(r.binding, r.n, r["keys"], r.newest, -1) for r in counted.groupBy("binding").agg(*measures, F.count("key").alias("keys")).collect()]
+    part = F.pmod(F.xxhash64("key"), F.lit(KEY_PARTS)).cast("int").alias("part")
+    if known:
+        batch = parts.where((F.col("batch_id") == batch_id) & F.col("binding").isin(list(known)))
+        arrived = batch.where("key IS NOT NULL").select("binding", "key", part)
+        touched = [r.part for r in arrived.select("part").distinct().collect()]
+        unseen = arrived.join(_seen_keys(session, state, known, batch_id, touched), ["binding", "key"], "left_anti")
+        keys = {r.binding: r["count"] for r in unseen.groupBy("binding").count().collect()}
+        for r in batch.groupBy("binding").agg(*measures).collect():
+            old = known[r.binding]
+            newest = max((t for t in (old.newest, r.newest) if t), default=None)
+            rows.append((r.binding, old.n + r.n, old["keys"] + keys.get(r.binding, 0), newest, old.snapshot))
+    if batch_id % FOLD_AFTER == FOLD_AFTER - 1:
+        whole = {r[0]: Row(snapshot=r[4]) for r in rows}
+        folded = _seen_keys(session, state, whole, batch_id + 1).distinct().select("binding", "key", part)
+        folded.repartition("binding", "part").write.mode("overwrite").partitionBy("binding", "part").parquet(f"{state}/keys-{batch_id}")
+        rows = [(*r[:4], batch_id) for r in rows]
+    totals = session.createDataFrame(rows, TOTALS_DDL)
+    overwrite_batch(totals, f"{state}/totals", batch_id)
+    return totals
+
+
 def monitor_on_change(spark: SparkSession, source: str, schema: StructType, bindings: list, table_name: str,
                       as_of, state: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
     """Process newly arrived files and append whole-table results for ``bindings`` per batch.
@@ -90,11 +144,7 @@ def monitor_on_change(spark: SparkSession, source: str, schema: StructType, bind
         if valid:
             _write_parts(_parts(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), valid), f"{state}/parts")
             overwrite_batch(batch.select(F.col("_file").alias("file")).distinct(), f"{state}/files", batch_id)
-            totals = (
-                session.read.schema(PARTS_DDL).parquet(f"{state}/parts")
-                .groupBy("binding", "key").agg(F.sum("n").alias("n"), F.max("newest").alias("newest"))
-                .groupBy("binding").agg(F.sum("n").alias("n"), F.count("key").alias("keys"), F.max("newest").alias("newest"))
-            )
+            totals = _add_to_totals(session, state, [_identity(b) for b in valid], batch_id)
         metric = F.upper(F.trim("metric_name"))
         value = F.when(metric == "FRESHNESS", F.timestamp_diff("SECOND", F.col("newest"), ts_lit(as_of))).otherwise(F.col("n") - F.col("keys"))
         results = config.join(totals, "binding", "left").select(

@@ -78,6 +78,26 @@ def test_monitor_bindings_change_between_runs(spark):
         assert got == {r.binding_id: r.value for r in whole.collect()}
 
 
+def test_monitor_folds_old_batches(spark, monkeypatch):
+    """With a snapshot every other batch, totals still equal the whole table, and a snapshot is read in part only."""
+    monkeypatch.setattr(monitor, "FOLD_AFTER", 2)
+    root = tempfile.mkdtemp(prefix="tg-fold-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], "flight_id string, load_date timestamp_ntz").schema
+    key = Row(binding_id="D", table_name="ops.flights", metric_name="DUPLICATE_COUNT", column_name="flight_id", where_sql=None)
+    late = Row(binding_id="E", table_name="ops.flights", metric_name="DUPLICATE_COUNT", column_name="flight_id", where_sql="flight_id > 'F2'")
+    for day in range(6):
+        rows = [(f"F{k}", dt.datetime(2026, 6, 1 + day)) for k in (day, day + 1, day + 1, 0)] + [(None, None)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        bindings = [key, late] if day > 2 else [key]
+        monitor.monitor_on_change(spark, source, schema, bindings, "ops.flights", "2026-06-09 00:00:00", state, ckpt)
+        got = {r.binding_id: r.value for r in monitor.latest_results(spark, state).collect()}
+        ids = [r[0] for r in spark.read.parquet(source).where("flight_id IS NOT NULL").select("flight_id").collect()]
+        want = {b.binding_id: len(x) - len(set(x)) for b, x in ((key, ids), (late, [i for i in ids if i > "F2"])) if b in bindings}
+        assert got == want
+    assert [d for d in sorted(os.listdir(state)) if d.startswith("keys-")] == ["keys-1", "keys-3", "keys-5"]
+
+
 def test_feed_keeps_newest_sound_version(spark):
     root = tempfile.mkdtemp(prefix="tg-feed-")
     source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))

@@ -8,7 +8,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tablegate.operators import metrics
-from tablegate.streaming import feed, monitor, windows
+from tablegate.streaming import feed, monitor, scheduled, windows
 
 SCHEMA = "booking_id string, load_date timestamp_ntz"
 
@@ -131,3 +131,33 @@ def test_freshness_now_on_silent_table(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 5, 31, 21, 0),)], "load_date timestamp_ntz").where(F.lit(True))
     row = windows.freshness_now(df, "2026-06-01 00:00:00").first()
     assert (row.age_seconds, row.silent_hours, row.stale) == (10800, 3, True)
+
+
+def test_scheduled_alerts_correct_late_results_and_notify_once(spark):
+    root = tempfile.mkdtemp(prefix="tg-alerts-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], "binding_id string, measured_at timestamp_ntz, value double").schema
+    # Rules made up for the test; the recipients do not exist.
+    rules = spark.createDataFrame(
+        [("high", "B", 5.0, True, "a@example.org", "s", "b"), ("off", "B", 0.0, False, "-", "-", "-"), ("open", "B", None, True, "-", "-", "-"), ("lost", "X", 1.0, True, "-", "-", "-")],
+        "alert_name string, binding_id string, threshold double, enabled boolean, recipient string, subject string, body string",
+    )
+
+    def at(hour, minute=0):
+        return dt.datetime(2026, 6, 1, hour, minute)
+
+    def run(rows):
+        if rows:
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        scheduled.scheduled_alerts(spark, source, schema, rules, state, ckpt)
+        found = scheduled.alert_history(spark, state).collect()
+        return {n: [(r.scheduled_time.hour, r.value, r.state == "TRIGGERED") for r in sorted(found) if r.alert_name == n] for n in {r.alert_name for r in found}}
+
+    checks = run([("B", at(1), 9.0), ("B", at(3, 30), 1.0), ("C", at(4, 1), None)])
+    assert checks.keys() == {"high", "open", "lost"} and [h for h, _, _ in checks["lost"]] == [1, 2, 3, 4, 5]
+    assert checks["high"] == [(1, 9.0, True), (2, 9.0, True), (3, 9.0, True), (4, 1.0, False), (5, 1.0, False)]
+    assert run([]) == checks
+    checks = run([("B", at(1, 30), 2.0), ("B", at(1, 30), 2.0), ("B", at(3, 30), 7.0), ("B", at(5), None)])
+    assert checks["high"] == [(1, 9.0, True), (2, 2.0, False), (3, 2.0, False), (4, 7.0, True), (5, 7.0, True)]
+    assert not any(fired for _, _, fired in checks["open"] + checks["lost"])
+    assert sorted(r.scheduled_time.hour for r in scheduled.outbox(spark, state).collect()) == [1, 2, 3, 4, 5]

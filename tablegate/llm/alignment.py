@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 from tablegate.llm.texts import slices, staged, with_text
 
 # Texts whose links are counted together before the shuffle, in bytes; a longer text is a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+# Texts aligned together, in bytes.
+SLICE_BYTES = 1 << 18
 # How the byte-level vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LONG_SPACE = re.compile(r"\s{5000}")
+_SPACE = "▁"
+# Changed by every usual way to normalise a text.
+_PROBE = "  Ａ ﬁ e\u0301 É\t x\u3000\n  "
 # What follows an id in a list of groups.
 _NEXT_TOKEN, _NEXT_SIDE, _NEXT_GROUP = range(3)
 
@@ -33,7 +38,7 @@ _NEXT_TOKEN, _NEXT_SIDE, _NEXT_GROUP = range(3)
 def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side stand before each offset at which tokens of both end."""
     a_at, b_at = (dict(zip(ends.tolist(), range(1, len(ends) + 1))) for ends in (a_ends, b_ends))
-    common = sorted(a_at.keys() & b_at.keys())
+    common = list(filter(b_at.__contains__, a_at))  # in order, as both dictionaries are
     return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (a_at, b_at))
 
 
@@ -49,7 +54,9 @@ class Aligner:
         self.a = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = SentencePieceProcessor(model_file=piece_model)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+        if b"".join(self.b_bytes[i] for i in self.b.encode(_PROBE)) != (" " + _PROBE).encode():
+            raise ValueError(f"{piece_model} changes texts before it encodes them")
         self.a_size, self.b_size = (np.fromiter(map(len, tokens), np.int64) for tokens in (sorted(ranks, key=ranks.get), self.b_bytes))
         self.n_ids = max(len(ranks), len(pieces))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.n_ids)]
@@ -57,14 +64,10 @@ class Aligner:
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[list[int]]]:
         """Both ids of every text, without those of texts that the second tokenizer does not read as the same bytes.
 
-        The first one always keeps the bytes.
+        These are the texts with the character that it writes for a space.
         """
-        a = [self._byte_level(" " + t if t else "") for t in texts]
-        b = self.b.encode(texts, num_threads=1)
-        for k, text in enumerate(texts):
-            if b"".join(map(self.b_bytes.__getitem__, b[k])) != (" " + text).encode():
-                a[k], b[k] = a[k][:0], []
-        return a, b
+        texts = ["" if _SPACE in t else t for t in texts]
+        return [self._byte_level(" " + t if t else "") for t in texts], self.b.encode(texts, num_threads=1)
 
     def _byte_level(self, text: str) -> np.ndarray:
         if _LONG_SPACE.search(text):  # the encoder's own pattern matcher runs out of stack there
@@ -126,13 +129,14 @@ def aligned_texts(docs: DataFrame, byte_ranks: str, piece_model: str) -> DataFra
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align = aligner(byte_ranks, piece_model).align
         for part in slices(batches, size_bytes=BLOCK_BYTES):
-            found = [align(small.column("text").to_pylist()) for small in slices(iter([part]))]
+            found = [align(small.column("text").to_pylist()) for small in slices(iter([part]), size_bytes=SLICE_BYTES)]
             counts = np.concatenate([c for c, _, _ in found], axis=1)
             groups = pa.array(chain.from_iterable(g for _, g, _ in found), pa.string())
-            pairs, at, n = np.unique(np.concatenate([x for _, _, x in found]), return_inverse=True, return_counts=True)
+            encoded = pa.array(np.concatenate([x for _, _, x in found])).dictionary_encode()
             del found
+            pairs, at = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             links = [x.tobytes() for x in np.split(at.astype("<u4"), np.cumsum(counts[3])[:-1])]
-            listed = pa.StructArray.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(n.astype(np.int64))], ["a", "b", "n"])
+            listed = pa.StructArray.from_arrays([pa.array(pairs >> 32), pa.array(pairs & 0xFFFFFFFF), pa.array(np.bincount(at, minlength=len(pairs)))], ["a", "b", "n"])
             first = pa.ListArray.from_arrays(pa.array([0] + [len(pairs)] * part.num_rows, pa.int32()), listed)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), *map(pa.array, counts), groups, pa.array([uuid.uuid4().hex] * part.num_rows), pa.array(links, pa.binary()), first],

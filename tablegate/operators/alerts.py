@@ -197,3 +197,45 @@ class AlertHistory:
         """The runs kept."""
         kept = self.store.read(self.name)
         return kept.select("run_day", *[c for c in kept.columns if c != "run_day"])
+
+
+def alert_run_audit(rules: DataFrame, runs: DataFrame) -> DataFrame:
+    """For every enabled rule, the hours in which it ran, only failed, or did not run at all.
+
+    Each rule is due once an hour between the first and the last run of any alert.  The longest silence is taken from the
+    distances between checked hours, so hours without runs need no rows of their own.
+    """
+    hour = F.timestamp_diff("HOUR", ts_lit("1970-01-01 00:00:00"), F.col("scheduled_time"))
+    span = runs.agg(F.min(hour).alias("_first"), F.max(hour).alias("_last"))
+    ran = F.col("state") != "FAILED"
+    hourly = runs.groupBy("alert_name", hour.alias("_hour")).agg(F.max(F.when(ran, F.col("scheduled_time"))).alias("_checked"))
+    checked = F.col("_checked").isNotNull()
+    counts = hourly.groupBy("alert_name").agg(
+        F.count_if(checked).alias("hours_checked"), F.count_if(~checked).alias("hours_failed"), F.max("_checked").alias("last_checked"), F.max(F.when(checked, F.col("_hour"))).alias("_newest"),
+    )
+    before = F.lag("_hour").over(Window.partitionBy("alert_name").orderBy("_hour"))
+    gaps = hourly.where(checked).crossJoin(span).select("alert_name", (F.col("_hour") - F.coalesce(before, F.col("_first") - 1) - 1).alias("_gap"))
+    due = F.coalesce(F.col("_last") - F.col("_first") + 1, F.lit(0))
+    found = rules.where("enabled").select("alert_name").crossJoin(span).join(counts, "alert_name", "left")
+    found = found.join(gaps.groupBy("alert_name").agg(F.max("_gap").alias("_gap")), "alert_name", "left").fillna(0, ["hours_checked", "hours_failed"])
+    return found.select(
+        "alert_name", due.alias("hours_due"), "hours_checked", "hours_failed", (due - F.col("hours_checked") - F.col("hours_failed")).alias("hours_missed"),
+        F.coalesce(F.greatest("_gap", F.col("_last") - F.col("_newest")), due).alias("longest_silence_hours"), "last_checked",
+    )
+
+
+def nightly_run_report(results: DataFrame, max_age_seconds: int = 90000) -> DataFrame:
+    """One verdict for each quality run over all tables, telling new failures from known ones and from recoveries.
+
+    A result is compared with the nearest earlier measured one of its binding, whichever run that belongs to.
+    """
+    limit = F.when(F.col("metric_name") == "FRESHNESS", F.lit(max_age_seconds)).otherwise(F.lit(0))
+    judged = results.distinct().withColumn("_fails", F.col("value") > limit)
+    earlier = Window.partitionBy("binding_id").orderBy("measured_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    compared = judged.withColumn("_before", F.last("_fails", ignorenulls=True).over(earlier))
+    fails, before = F.col("_fails"), F.col("_before")
+    return compared.groupBy("batch_id").agg(
+        F.min("measured_at").alias("started_at"), F.count_distinct("table_name").alias("tables"), F.count(F.lit(1)).alias("checks"),
+        F.count_if(fails.isNull()).alias("unmeasured"), F.count_if(fails).alias("failed"), F.count_if(fails & ~F.coalesce(before, F.lit(False))).alias("new_failures"),
+        F.count_if(~fails & before).alias("recovered"), F.when(F.count_if(fails) > 0, F.lit("FAIL")).otherwise(F.lit("PASS")).alias("verdict"),
+    )

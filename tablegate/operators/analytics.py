@@ -252,3 +252,25 @@ def airport_scorecard(flights: DataFrame, reservations: DataFrame) -> DataFrame:
             ratio("_ancillary", "bookings").alias("ancillary_per_booking"),
         )
     )
+
+
+def disruption_impact(flights: DataFrame, reservations: DataFrame) -> DataFrame:
+    """Flights, delay minutes, bookings, customers and revenue hit by delays and cancellations, per airport and cause.
+
+    Repeated booking rows count once; only those of disrupted flights are compared.
+    """
+    reason = F.upper(F.trim("delay_reason"))
+    cause = F.when(F.col("status") == "CANCELLED", F.lit("CANCELLATION")).otherwise(F.coalesce(F.when(reason != "", reason), F.lit("UNKNOWN")))
+    disrupted = first_flight_rows(flights, ["departure_airport", "status", "delay_reason", "delay_minutes"]).where(F.col("status").isin("DELAYED", "CANCELLED"))
+    disrupted = disrupted.select("flight_id", "departure_airport", cause.alias("cause"), "delay_minutes")
+    by = ["departure_airport", "cause"]
+    hit = disrupted.groupBy(*by).agg(F.count(F.lit(1)).alias("flights"), F.coalesce(F.sum("delay_minutes"), F.lit(0)).cast("bigint").alias("delay_minutes"))
+    bookings = reservations.join(disrupted.select("flight_id", *by), "flight_id").distinct()
+    booked = bookings.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("bookings"), F.count_distinct("customer_id").alias("customers"),
+        F.sum(F.col("ticket_price") + F.col("ancillary_revenue")).cast("decimal(38,2)").alias("revenue"),
+    )
+    return hit.join(booked, by, "left").select(
+        *by, "flights", "delay_minutes", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("bookings", "customers")),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )

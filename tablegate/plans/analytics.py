@@ -193,3 +193,21 @@ SELECT m.departure_airport, flights, flown,
        load AS avg_load_factor, coalesce(bookings, 0)::BIGINT AS bookings, ancillary / bookings AS ancillary_per_booking
 FROM measures m LEFT JOIN booked b ON m.departure_airport IS NOT DISTINCT FROM b.departure_airport
 """
+
+
+def disruption_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What delays and cancellations cost each departure airport, by cause."""
+    return ops.disruption_impact(read_table(spark, folder, "flights"), read_table(spark, folder, "reservations"))
+
+
+DISRUPTION_IMPACT_SQL = """
+WITH kept AS (SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY scheduled_departure, load_date) = 1),
+hit AS (SELECT flight_id, departure_airport, coalesce(delay_minutes, 0) AS minutes,
+               CASE WHEN status = 'CANCELLED' THEN 'CANCELLATION' ELSE coalesce(nullif(upper(trim(delay_reason)), ''), 'UNKNOWN') END AS cause
+        FROM kept WHERE status IN ('DELAYED', 'CANCELLED')),
+booked AS (SELECT departure_airport, cause, count(*) AS bookings, count(DISTINCT customer_id) AS customers, sum(ticket_price + ancillary_revenue) AS revenue
+           FROM (SELECT DISTINCT * FROM reservations) JOIN hit USING (flight_id) GROUP BY ALL)
+SELECT departure_airport, cause, count(*) AS flights, sum(minutes)::BIGINT AS delay_minutes, coalesce(any_value(bookings), 0) AS bookings,
+       coalesce(any_value(customers), 0) AS customers, coalesce(any_value(revenue), 0)::DECIMAL(38,2) AS revenue
+FROM hit LEFT JOIN booked USING (departure_airport, cause) GROUP BY ALL
+"""

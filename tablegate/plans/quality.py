@@ -433,3 +433,36 @@ ALERT_HISTORY_RETENTION_SQL = """
 SELECT scheduled_time::DATE AS run_day, alert_name, scheduled_time, value, state FROM alert_runs
 WHERE scheduled_time::DATE >= (SELECT max(scheduled_time)::DATE - 30 FROM alert_runs)
 """
+
+
+def alert_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours in which an enabled alert did not run or failed, because a silent alert looks like a healthy table."""
+    return alerts.alert_run_audit(read_table(spark, folder, "alert_rules"), read_table(spark, folder, "alert_runs"))
+
+
+ALERT_RUN_AUDIT_SQL = """
+WITH hours AS (SELECT unnest(generate_series(date_trunc('hour', min(scheduled_time)), date_trunc('hour', max(scheduled_time)), INTERVAL 1 HOUR)) AS h FROM alert_runs),
+ran AS (SELECT alert_name, date_trunc('hour', scheduled_time) AS h, max(scheduled_time) FILTER (state <> 'FAILED') AS last_run, 1 AS seen FROM alert_runs GROUP BY ALL),
+due AS (SELECT alert_name, h, last_run, seen,
+               count(last_run) OVER (PARTITION BY alert_name ORDER BY h) AS run
+        FROM (SELECT alert_name, h FROM alert_rules, hours WHERE enabled) LEFT JOIN ran USING (alert_name, h)),
+silent AS (SELECT alert_name, max(n) AS n FROM (SELECT alert_name, run, count(*) AS n FROM due WHERE last_run IS NULL GROUP BY ALL) GROUP BY ALL)
+SELECT alert_name, count(*) AS hours_due, count(last_run) AS hours_checked, count(seen) - count(last_run) AS hours_failed,
+       count(*) - count(seen) AS hours_missed, coalesce(any_value(silent.n), 0) AS longest_silence_hours, max(last_run) AS last_checked
+FROM due LEFT JOIN silent USING (alert_name) GROUP BY alert_name
+"""
+
+
+def nightly_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One verdict for each nightly quality run, with new failures and recoveries."""
+    return alerts.nightly_run_report(read_table(spark, folder, "metric_runs"))
+
+
+NIGHTLY_RUN_REPORT_SQL = """
+WITH judged AS (SELECT *, value > CASE WHEN metric_name = 'FRESHNESS' THEN 90000 ELSE 0 END AS fails FROM (SELECT DISTINCT * FROM metric_runs)),
+compared AS (SELECT *, last_value(fails IGNORE NULLS) OVER (PARTITION BY binding_id ORDER BY measured_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM judged)
+SELECT batch_id, min(measured_at) AS started_at, count(DISTINCT table_name) AS tables, count(*) AS checks, count(*) FILTER (fails IS NULL) AS unmeasured,
+       count(*) FILTER (fails) AS failed, count(*) FILTER (fails AND NOT coalesce(earlier, false)) AS new_failures,
+       count(*) FILTER (NOT fails AND earlier) AS recovered, CASE WHEN count(*) FILTER (fails) > 0 THEN 'FAIL' ELSE 'PASS' END AS verdict
+FROM compared GROUP BY batch_id
+"""

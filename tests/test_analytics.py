@@ -13,6 +13,7 @@ CASES = [
     (plans.flight_analytics, plans.FLIGHT_ANALYTICS_SQL),
     (plans.ancillary_yield, plans.ANCILLARY_YIELD_SQL),
     (plans.hub_loyalty_revenue, plans.HUB_LOYALTY_REVENUE_SQL),
+    (plans.disruption_impact, plans.DISRUPTION_IMPACT_SQL),
 ]
 
 

@@ -25,6 +25,8 @@ CASES = [
     (quality.feed_freshness, quality.FEED_FRESHNESS_SQL),
     (quality.load_volume_check, quality.LOAD_VOLUME_CHECK_SQL),
     (quality.alert_history_retention, quality.ALERT_HISTORY_RETENTION_SQL),
+    (quality.alert_run_audit, quality.ALERT_RUN_AUDIT_SQL),
+    (quality.nightly_run_report, quality.NIGHTLY_RUN_REPORT_SQL),
     (release.composite_key_check, release.COMPOSITE_KEY_CHECK_SQL),
     (release.relationship_check, release.RELATIONSHIP_CHECK_SQL),
     (regression.booking_value_diff, regression.BOOKING_VALUE_DIFF_SQL),

@@ -276,6 +276,22 @@ def unexpected_values(base: DataFrame, cand: DataFrame, column: str) -> DataFram
     return cand_counts.join(base_values, cand_counts["value"].eqNullSafe(base_values["_base_value"]), "left_anti")
 
 
+def differing_ranges(base: DataFrame, cand: DataFrame, key: str | list[str], parts: int = 4096, values: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Both sides without the hash ranges of the key in which they hold the same rows.
+
+    Put in front of ``key_reconciliation`` (or ``value_diff``, with the compared columns as ``values``) when few rows
+    differ: each side is scanned twice, but only ranges with a difference are shuffled, and two equal tables shuffle one
+    row for each range and task.  A range is known by its number of rows and the sum of their 64-bit hashes.  ``parts``
+    also bounds the table of differing ranges that is broadcast.
+    """
+    keys = key_columns(key)
+    part = F.pmod(F.xxhash64(*[q(k) for k in keys]), F.lit(parts)).alias("_range")
+    row = F.xxhash64(*[F.struct(q(c).isNull(), q(c)) for c in [*keys, *(values or [])]]).cast("decimal(20,0)")
+    sums = [df.groupBy(part).agg(F.struct(F.count(F.lit(1)), F.sum(row)).alias(f"_{side}")) for side, df in (("base", base), ("cand", cand))]
+    differ = F.broadcast(sums[0].join(sums[1], "_range", "full").where(~F.col("_base").eqNullSafe(F.col("_cand"))).select("_range"))
+    return tuple(df.withColumn("_range", part).join(differ, "_range", "left_semi").drop("_range") for df in (base, cand))
+
+
 def key_reconciliation(base: DataFrame, cand: DataFrame, key: str | list[str]) -> DataFrame:
     """Keys whose row counts differ: missing from the candidate, extra in it, or a different count."""
     keys = key_columns(key)

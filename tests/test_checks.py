@@ -172,3 +172,18 @@ def test_keys_of_several_columns(spark):
     assert tuple(release.primary_key_check(df, ["k", "n"]).first()) == ("k, n", 1, 2, "FAIL")
     found = regression.key_reconciliation(df, df.where("v = 'x'"), ["k", "n"]).collect()
     assert [tuple(r) for r in found] == [("a", 1, 2, 1, "COUNT_DIFFERS")]
+
+
+def test_only_differing_ranges_are_compared(spark):
+    base = spark.range(50_000).select(F.when(F.col("id") > 0, F.col("id")).alias("k"), (F.col("id") % 7).alias("v"))
+    kept = regression.differing_ranges(base, base.repartition(5), "k", values=["v"])
+    assert [side.count() for side in kept] == [0, 0]
+    # One key is missing, one repeated, one new, and the NULL key is there twice.
+    cand = base.where("k IS NULL OR k <> 70").union(base.where("k = 9 OR k IS NULL")).union(spark.createDataFrame([(-5, 1)], "k long, v long"))
+    kept = regression.differing_ranges(base, cand, "k")
+    assert 4 <= kept[0].count() < 500
+    found = sorted(map(str, regression.key_reconciliation(*kept, "k").collect()))
+    assert len(found) == 4 and found == sorted(map(str, regression.key_reconciliation(base, cand, "k").collect()))
+    changed = base.withColumn("v", F.when(F.col("k") == 11, F.lit(None)).otherwise(F.col("v")))
+    kept = regression.differing_ranges(base, changed, "k", values=["v"])
+    assert [r.k for r in regression.value_diff(*kept, ["k"]).collect()] == [11]

@@ -33,6 +33,7 @@ def _brute_force(conversations):
 
 
 def _random_conversations(seed, longest):
+    """Conversations made up for the test."""
     rng = random.Random(seed)
     return {rng.choice([-1, 1]) * (c * 9001): [(rng.choice("ab"), rng.choice(["", "é", "long text"])) for _ in range(rng.choice([1, 2, 3, longest]))] for c in range(1, 120)}
 

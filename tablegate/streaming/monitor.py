@@ -107,10 +107,11 @@ def _add_to_totals(session: SparkSession, state: str, names: list[str], batch_id
         touched = [r.part for r in arrived.select("part").distinct().collect()]
         unseen = arrived.join(_seen_keys(session, state, known, batch_id, touched), ["binding", "key"], "left_anti")
         keys = {r.binding: r["count"] for r in unseen.groupBy("binding").count().collect()}
-        for r in batch.groupBy("binding").agg(*measures).collect():
-            old = known[r.binding]
+        added = {r.binding: r for r in batch.groupBy("binding").agg(*measures).collect()}
+        for binding, old in known.items():
+            r = added.get(binding, Row(n=0, newest=None))  # a file without rows adds nothing
             newest = max((t for t in (old.newest, r.newest) if t), default=None)
-            rows.append((r.binding, old.n + r.n, old["keys"] + keys.get(r.binding, 0), newest, old.snapshot))
+            rows.append((binding, old.n + r.n, old["keys"] + keys.get(binding, 0), newest, old.snapshot))
     if batch_id % FOLD_AFTER == FOLD_AFTER - 1:
         whole = {r[0]: Row(snapshot=r[4]) for r in rows}
         folded = _seen_keys(session, state, whole, batch_id + 1).distinct().select("binding", "key", part)

@@ -95,6 +95,9 @@ def test_monitor_folds_old_batches(spark, monkeypatch):
         ids = [r[0] for r in spark.read.parquet(source).where("flight_id IS NOT NULL").select("flight_id").collect()]
         want = {b.binding_id: len(x) - len(set(x)) for b, x in ((key, ids), (late, [i for i in ids if i > "F2"])) if b in bindings}
         assert got == want
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(source)
+    monitor.monitor_on_change(spark, source, schema, bindings, "ops.flights", "2026-06-09 00:00:00", state, ckpt)
+    assert {r.binding_id: r.value for r in monitor.latest_results(spark, state).collect()} == want
     assert [d for d in sorted(os.listdir(state)) if d.startswith("keys-")] == ["keys-1", "keys-3", "keys-5"]
 
 

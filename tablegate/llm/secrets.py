@@ -44,6 +44,8 @@ FORMAT_RULES = (
 
 # Spellings followed at once while reading a pattern, before the piece read so far is closed.
 _SPELLINGS = 64
+# Matches of a text whose spans are listed together.  Adding to a list copies it, so long lists are put together from short ones.
+_BLOCK = 256
 
 
 def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
@@ -119,7 +121,8 @@ def candidate_rules(postings: DataFrame, rules: dict[str, list[list[frozenset[st
 def _spans(rule: Rule, order: int) -> Column:
     """Where the rule's matches lie in ``text``, in code points.
 
-    The text between matches and the matches themselves alternate, so their lengths add up to the positions.
+    The text between matches and the matches themselves alternate, so their lengths add up to the positions.  The matches
+    are gone through in blocks, each of which starts where the one before ended.
     """
     pattern = F.lit(rule.pattern)
     gaps = F.transform(F.split("text", rule.pattern, -1), F.length)
@@ -134,7 +137,16 @@ def _spans(rule: Rule, order: int) -> Column:
         counts = F.coalesce(F.length(pair["part"]), F.lit(0)) >= rule.least
         return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(one))).otherwise(done["spans"]).alias("spans"))
 
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+        return F.concat(done, F.array(F.aggregate(block, begin, add)))
+
+    def in_blocks(pairs: Column) -> Column:
+        first = F.sequence(F.lit(1), F.size(pairs), F.lit(_BLOCK))
+        return F.aggregate(F.transform(first, lambda i: F.slice(pairs, i, _BLOCK)), F.array(start), add_block, lambda done: F.flatten(done["spans"]))
+
+    # As the only element of an array, the pairs are computed once and then named.
+    return F.transform(F.array(pairs), in_blocks)[0]
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + FORMAT_RULES) -> DataFrame:

@@ -36,6 +36,13 @@ def test_spans_equal_plain_search(spark):
     assert found == sorted(((i, slow_spans(t)) for i, t in rows), key=str)
 
 
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"{i:032x}" for i in range(200_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = secrets.find_secrets(docs).selectExpr("size(secrets) AS n", "secrets[256].start AS a", "secrets[199999].end AS b").first()
+    assert tuple(found) == (200_000, 256 * 33, len(text))
+
+
 def test_trigram_queries():
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
     assert secrets.trigram_query("AKIA[A-Z0-9]+") == [[frozenset({"aki", "kia"})]]

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from tablegate.llm.texts import Texts, chunks, mix, repeated, windows, with_text
@@ -18,6 +19,9 @@ from tablegate.llm.texts import Texts, chunks, mix, repeated, windows, with_text
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
 
+# Sums of powers modulo 2**64 are equal for some pairs of different texts of 1,024 bytes or more, so long ones are hashed by xxHash.
+LONG = 512
+
 
 @dataclass(frozen=True)
 class RepetitionRules:
@@ -46,6 +50,14 @@ def _covered(starts: np.ndarray, n: int, total: int) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
+def _hashes(flat: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word or line."""
+    out = flat.hashes(start, end)
+    for i in np.flatnonzero(end - start >= LONG):
+        out[i] = xxhash.xxh3_64_intdigest(flat.data[start[i] : end[i]])
+    return out
+
+
 def _later(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
     """Positions of ``among`` whose key occurred at an earlier one."""
     at = among[np.argsort(keys[among], kind="stable")]
@@ -64,7 +76,7 @@ def _measure(texts: list[bytes], rules: RepetitionRules) -> dict[str, np.ndarray
     word_chars = per_doc(chars, doc)
     symbols = np.concatenate([[0], np.cumsum(SYMBOLS[flat.data])])
 
-    words = flat.hashes(start, end)
+    words = _hashes(flat, start, end)
     out = {"n_words": n_words, "word_chars": word_chars, "n_symbols": symbols[flat.end] - symbols[flat.start]}
     share = lambda covered: per_doc(chars * covered, doc) / np.maximum(word_chars, 1)
     for n in dict.fromkeys([rules.repeat_window, *(n for n, _ in rules.run_shares)]):
@@ -84,7 +96,7 @@ def _measure(texts: list[bytes], rules: RepetitionRules) -> dict[str, np.ndarray
     filled = b > a
     from_, to, a, b = from_[filled], to[filled], a[filled], b[filled]
     of = doc[a] if len(a) else np.zeros(0, np.int64)
-    again = _later(flat.hashes(from_, to) ^ salt[of], np.arange(len(a)))
+    again = _later(_hashes(flat, from_, to) ^ salt[of], np.arange(len(a)))
     upto = np.concatenate([[0], np.cumsum(chars)])
     out["n_dup_lines"] = np.bincount(of[again], minlength=flat.n)
     out["line_share"] = per_doc((upto[b] - upto[a])[again], of[again]) / np.maximum(word_chars, 1)

@@ -32,6 +32,9 @@ def slow_base(text):
 def made_up_texts():
     rng = random.Random(2)
     texts = [None, "", "\n\n", " \x0b\x1c x ", "one " * 30, "é𝄞 | # " * 12, "a b c d e f g h\n" * 3 + "unlike that line"]
+    # The Thue-Morse sequence and its opposite, whose sums of powers modulo 2**64 are equal.
+    order = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    texts.append(f"{order}\n{order.translate({97: 98, 98: 97})}\n{order}")
     for n in (5, 40, 300):
         for _ in range(12):
             texts.append("".join(rng.choice("abcdé") + rng.choice([" ", " ", "\n", "", "\t"]) for _ in range(n)))

@@ -2,7 +2,8 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders.  Runs of template words are joined by
 their hash.  Where enough runs of a question stand in a row, the placeholders must agree: one value of the question
-always stands for one value of the text, as when the same question was written with other parameters.
+always stands for one value of the text, as when the same question was written with other parameters.  A text that keeps
+nearly all values of the question is a copy of it, whatever the others say.
 
 A capital letter at the start of a sentence may begin a name or not, so texts are read in both ways, and a third time word
 for word, for questions that consist mostly of numbers, names and units or are short.  Each reading of a text is compared
@@ -32,6 +33,8 @@ _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 FILTER_BITS = 23
 # Values of more or fewer words shift what follows them; shifts that differ by up to half of this are one standing.
 SHIFTS = 8
+# A copy may have other values in this share of the question's places for values, and always in one.
+CHANGED = 0.25
 # The place of the reading word for word among the readings.
 LITERAL = 2
 
@@ -125,14 +128,8 @@ def template_runs(texts: DataFrame, n: int, shorter: Iterable[int], only: np.nda
     return texts.mapInArrow(hashed, f"key {texts.schema['key'].dataType.simpleString()}, reading int, at long, run long, slots array<long>")
 
 
-def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_share: float = 0.5) -> DataFrame:
-    """``doc_id, item_id, n_runs, share``: the questions that stand in each document, and how much of them.
-
-    ``questions`` has ``item_id`` and ``text``.  A question counts if at least ``min_share`` of its runs of ``run_words``
-    template words follow each other in a document as they do in the question, with consistent slots, in one of the
-    readings.  A few words more or less between them do no harm.  Questions shorter than a run
-    count if all their words stand in a row.  NULL and empty texts match nothing.  Repeated rows give one result.
-    """
+def _found_rows(docs: DataFrame, questions: DataFrame, run_words: int, min_share: float) -> DataFrame:
+    """``key, item_id, n_runs, size`` for each standing of a question; ``key`` has the ``doc_id`` and the row's content hash."""
     items = questions.select(F.col("item_id").alias("key"), F.coalesce("text", F.lit("")).alias("text")).distinct()
     asked = template_runs(items, run_words, range(1, run_words))
     shorter = [r[0] for r in asked.select(F.size("slots").alias("words")).where(F.col("words") < run_words).distinct().collect()]
@@ -148,15 +145,35 @@ def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_
     # The same question may stand in a text several times, with other values; each standing is judged by itself.
     standing = ["key", "item_id", "reading", "shift"]
     counted = met.groupBy(standing).agg(F.count_distinct("item_at").alias("n_runs"))
-    slots = met.select(*standing, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).where("s.slots <> 0")
-    values = slots.groupBy(*standing, F.col("s.item_slots").alias("value")).agg((F.min("s.slots") < F.max("s.slots")).alias("differs"))
-    clashes = values.where("differs").select(standing).distinct()
-    found = counted.join(clashes, standing, "left_anti").join(sizes, ["item_id", "reading"]).where(F.col("n_runs") >= min_share * F.col("size"))
+    slots = met.select(*standing, "item_at", F.posexplode(F.arrays_zip("item_slots", "slots")).alias("i", "s")).where("s.slots <> 0")
+    # Runs overlap, so each place of the question is met several times.
+    places = slots.groupBy(*standing, F.col("s.item_slots").alias("value"), (F.col("item_at") + F.col("i")).alias("place")).agg(
+        F.min("s.slots").alias("least"), F.max("s.slots").alias("most"), F.bool_or(F.col("s.slots") == F.col("s.item_slots")).alias("same"))
+    values = places.groupBy(*standing, "value").agg((F.min("least") < F.max("most")).alias("differs"), F.count_if(~F.col("same")).alias("changed"), F.count(F.lit(1)).alias("places"))
+    judged = values.groupBy(standing).agg(F.bool_or("differs").alias("clashes"), F.sum("changed").alias("changed"), F.sum("places").alias("places"))
+    other = judged.where(F.col("clashes") & (F.col("changed") > F.greatest(F.lit(1), CHANGED * F.col("places"))))
+    found = counted.join(other, standing, "left_anti").join(sizes, ["item_id", "reading"]).where(F.col("n_runs") >= min_share * F.col("size"))
+    return found.select("key", "item_id", "n_runs", "size")
+
+
+def contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_share: float = 0.5) -> DataFrame:
+    """``doc_id, item_id, n_runs, share``: the questions that stand in each document, and how much of them.
+
+    ``questions`` has ``item_id`` and ``text``.  A question counts if at least ``min_share`` of its runs of ``run_words``
+    template words follow each other in a document as they do in the question, in one of the readings.  Their slots must be
+    consistent, or nearly all hold the question's own values.  A few words more or less between them do no harm.
+    Questions shorter than a run count if all their words stand in a row.  NULL and empty texts match nothing.  Repeated
+    rows give one result.
+    """
+    found = _found_rows(docs, questions, run_words, min_share)
     best = found.groupBy("key.doc_id", "item_id").agg(F.max(F.struct((F.col("n_runs") / F.col("size")).alias("share"), "n_runs")).alias("best"))
     return best.select("doc_id", "item_id", "best.n_runs", "best.share")
 
 
 def without_contaminated(docs: DataFrame, questions: DataFrame, run_words: int = 8, min_share: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns as they were, in which no question stands."""
-    found = contaminated(docs, questions, run_words, min_share).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """The rows of ``docs``, all columns as they were, in which no question stands.
+
+    Rows are told apart by id and text, so that a NULL or repeated id takes no other row with it.
+    """
+    found = _found_rows(docs, questions, run_words, min_share).select(F.col("key.row").alias("found_row")).distinct()
+    return docs.join(found, row_key("doc_id", "text") == F.col("found_row"), "left_anti")

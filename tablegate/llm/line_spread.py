@@ -16,6 +16,8 @@ from tablegate.llm.texts import row_key, staged
 SKETCH_SIZE = 12
 # Estimates within this share of the threshold, about six standard errors, are counted anew.
 NEAR = 0.1
+# ASCII white space, which does not count at the ends of a line.
+SPACES = " \t\r\v\f"
 
 
 def spread_lines(lines: DataFrame, min_sites: int, site: str = "site") -> DataFrame:
@@ -40,7 +42,8 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8
     columns = [c for c in docs.columns if c != "n_removed_lines"]
     docs = docs.withColumn("text", F.coalesce("text", F.lit("")))
     keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("doc"), row_key("doc_id", "text", site).alias("row"))
-    found = F.transform(F.split("text", "\n"), lambda x: F.struct(F.length(F.trim(x)).alias("size"), F.xxhash64(F.trim(x)).alias("line"), x.rlike(r"\p{L}").alias("letters")))
+    bare = F.transform(F.split("text", "\n"), lambda x: F.trim(x, F.lit(SPACES)))
+    found = F.transform(bare, lambda x: F.struct(F.length(x).alias("size"), F.xxhash64(x).alias("line"), x.rlike(r"\p{L}").alias("letters")))
     each = docs.select(row_key("doc_id", "text", site).alias("row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), found.alias("found"))
     each = each.withColumn("longest", F.array_max("found"))
     each = each.withColumn("next", F.array_max(F.filter("found", lambda x: x["line"] != F.col("longest.line"))))

@@ -63,6 +63,13 @@ def test_boilerplate_lines(spark):
         assert found[i] == (kept, int(cut))
 
 
+def test_boilerplate_with_other_line_ends(spark):
+    footer = "All rights reserved by the owner."
+    rows = [(i, f"Own text of page {i} with enough words to stay.{end}\n\t{footer}{end}\nMore of page {i}, which is its own.", f"s{i}") for i, end in enumerate(["", "\r"] * 5)]
+    found = line_spread.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in found} == {i: "\n".join(x for x in t.split("\n") if footer not in x) for i, t, _ in rows}
+
+
 def test_short_boilerplate_lines(spark):
     rows = [(i, f"This is the own text of page {i}, which says enough.\nLog in\n}}\n{'Yes.' if i < 12 else 'No'}", f"s{i % 9}") for i in range(45)]
     rows += [(100 + i, f"One text that has many copies, all but alike.\nIts end\n{i}", f"s{i % 9}") for i in range(45)]
@@ -96,9 +103,27 @@ def test_questions_with_other_parameters(spark):
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, item_id int")
     items = spark.createDataFrame([(9, QUESTION), (10, "Too short."), (11, None)], "item_id long, text string")
     found = contamination.contaminated(docs, items).collect()
-    assert Counter((r.doc_id, r.item_id) for r in found) == Counter({(i, 9): 1 for i in (1, 2, 7, None)})
+    assert Counter((r.doc_id, r.item_id) for r in found) == Counter({(i, 9): 1 for i in (1, 2, 3, 7, None)})
     kept = contamination.without_contaminated(docs, items)
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 8]
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [4, 5, 6, 8]
+
+
+def test_copies_with_any_one_word_changed(spark):
+    asked = QUESTION.replace("5 dollars", "12 dollars")
+    words = asked.split()
+    others = {"12": "21", "30": "31", "Anna": "Carla", "Bruno": "Dmitri"}
+    rows = [(i, " ".join([*words[:i], others.get(w, "other"), *words[i + 1 :]])) for i, w in enumerate(words)]
+    unlike = asked.replace("Anna sells 12", "Carla sells 40").replace("If Bruno", "If Dmitri").replace("does Anna", "does Erika")
+    docs = spark.createDataFrame([*rows, (100, unlike)], "doc_id long, text string")
+    found = contamination.contaminated(docs, spark.createDataFrame([(1, asked)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(len(words)))
+
+
+def test_missing_and_repeated_ids_take_no_clean_row_with_them(spark):
+    rows = [(None, QUESTION), (None, "A clean text without an id."), (1, QUESTION), (1, "A clean text with a repeated id."), (1, None), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = contamination.without_contaminated(docs, spark.createDataFrame([(1, QUESTION)], "item_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(r for r in rows if r[1] != QUESTION)
 
 
 def test_names_that_begin_sentences_or_have_several_words(spark):

@@ -5,17 +5,21 @@ in a table partitioned by batch and binding, and the totals after each batch.  A
 partitions, so it is harmless.  A batch adds to the totals of the batch before.  Which of its keys are new is looked up in
 a snapshot of all keys, of which only the parts with such keys are read, and in the batches since that snapshot.
 
-``duplicate_monitor`` keeps per-key row counts in Spark's state store (the
-checkpoint) with a streaming aggregation and folds them each trigger.
+``duplicate_monitor`` keeps the row count of each key in Spark's state store (the checkpoint) and adds to its totals what the
+keys of a batch change.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tablegate.functions.checks import q
@@ -169,24 +173,52 @@ def all_results(spark: SparkSession, state: str) -> DataFrame:
                        for f in METRIC_RESULTS_SCHEMA.fields])
 
 
+def _counted(key: str):
+    """Counts the rows of each key in a batch, so that a frequent key sends few rows to the task that keeps its state."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).group_by(key).aggregate([([], "count_all")])
+            yield from rows.select([key, "count_all"]).rename_columns([key, "n"]).to_batches()
+
+    return counted
+
+
+def _add_rows(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds the rows that arrived to a key's count; what that changes in the totals of the table."""
+    before = state.get[0] if state.exists else 0
+    after = before + sum(int(rows["n"].sum()) for rows in arrived)
+    state.update((after,))
+    present = key[0] is not None
+    surplus = max(after - 1, 0) - max(before - 1, 0) if present else 0
+    yield pd.DataFrame({"rows": [after - before], "surplus_rows": [surplus], "repeated_keys": [int(present and before < 2 <= after)]})
+
+
+DUPLICATES_DDL = "rows bigint, surplus_rows bigint, repeated_keys bigint"
+
+
 def duplicate_monitor(spark: SparkSession, source: str, schema: StructType, key: str, state: str, checkpoint: str) -> None:
     """Whole-table rows, surplus rows and repeated keys of ``key`` over a file stream.
 
-    Per-key counts live in the streaming state store.  Each trigger folds the
-    complete key table into one summary row, written as that batch's partition.
+    The count of each key lives in the streaming state store.  A trigger touches the keys that arrived only; what they
+    change is added to the totals of the batch before and written as this batch's partition.
     """
-    counts = file_stream(spark, source, schema).groupBy(q(key).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
+    keys = file_stream(spark, source, schema).select(q(key).cast("string").alias("key"))
+    counts = keys.mapInArrow(_counted("key"), "key string, n bigint")
+    changes = counts.groupBy("key").applyInPandasWithState(_add_rows, DUPLICATES_DDL, "n bigint", "update", GroupStateTimeout.NoTimeout)
+    names = ["rows", "surplus_rows", "repeated_keys"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        present = F.col("_k").isNotNull()
-        summary = batch.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.coalesce(F.sum(F.when(present, F.col("_n") - 1)), F.lit(0)).cast("bigint").alias("surplus_rows"),
-            F.count_if(present & (F.col("_n") >= 2)).alias("repeated_keys"),
-        )
-        overwrite_batch(summary, f"{state}/summary", batch_id)
-
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(process), checkpoint)
+        session, path = batch.sparkSession, f"{state}/summary"
+        totals = [0, 0, 0]
+        if batch_id > 0 and table_exists(session, path):
+            earlier = session.read.parquet(path).where(F.col("batch_id") < batch_id)
+            last = earlier.agg(F.max(F.struct("batch_id", *names)).alias("last")).first().last
+            totals = [last[n] for n in names] if last else totals
+        added = batch.agg(*[(F.coalesce(F.sum(n), F.lit(0)) + F.lit(t)).cast("bigint").alias(n) for n, t in zip(names, totals)])
+        overwrite_batch(added, path, batch_id)
+
+    run_available(changes.writeStream.outputMode("update").foreachBatch(process), checkpoint)
 
 
 def duplicate_summary(spark: SparkSession, state: str) -> DataFrame:

@@ -33,6 +33,36 @@ def test_duplicate_monitor_across_batches_and_restarts(spark):
     assert (final.rows, final.surplus_rows, final.repeated_keys) == (5, 1, 1)
 
 
+def test_duplicate_monitor_follows_the_whole_table(spark):
+    root = tempfile.mkdtemp(prefix="tg-dups-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    t = dt.datetime(2026, 5, 1, 10, 0)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    deliveries = [["a"] * 50 + ["b", None], ["b", "c", "c", None], [], ["a", "d", "", ""], ["e"]]
+    for keys in deliveries:
+        _deliver(spark, [(k, t) for k in keys], source)
+        monitor.duplicate_monitor(spark, source, schema, "booking_id", state, ckpt)
+        whole = metrics.duplicate_stats(spark.read.schema(schema).parquet(source), "booking_id").first()
+        found = monitor.duplicate_summary(spark, state).first()
+        assert found.rows == spark.read.schema(schema).parquet(source).count()
+        assert (found.surplus_rows, found.repeated_keys) == (whole.surplus_rows, whole.repeated_keys)
+
+
+def test_duplicate_monitor_repeats_a_batch_that_was_cut_off(spark):
+    root = tempfile.mkdtemp(prefix="tg-again-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    t = dt.datetime(2026, 5, 1, 10, 0)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for keys in ["ab", "aac"]:
+        _deliver(spark, [(k, t) for k in keys], source)
+        monitor.duplicate_monitor(spark, source, schema, "booking_id", state, ckpt)
+    # Without its commit entry, the last batch counts as not finished.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ckpt, "commits", name))
+    monitor.duplicate_monitor(spark, source, schema, "booking_id", state, ckpt)
+    assert tuple(monitor.duplicate_summary(spark, state).first()) == (5, 2, 1)
+
+
 def test_monitor_on_change_equals_whole_table(spark):
     root = tempfile.mkdtemp(prefix="tg-monitor-")
     source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -65,6 +65,8 @@ class Check:
     detail: Column | str | None = None
     aux: Column | None = None
     """A second aggregate; when given, the verdict is called as ``verdict(observed, aux)``."""
+    distinct: bool = False
+    """Whether it counts distinct values, which takes a shuffle and cannot be done while rows pass by."""
 
 
 def q(name: str) -> Column:
@@ -86,9 +88,34 @@ def run_checks(df: DataFrame, table_name: str, checks: list[Check]) -> DataFrame
     """Evaluate ``checks`` over ``df`` in a single aggregation; return ``check_results`` rows."""
     if not checks:
         return df.sparkSession.createDataFrame([], CHECK_RESULTS_SCHEMA)
+    return _results(df.agg(*_aggregates(checks)), table_name, checks)
+
+
+def watch_checks(df: DataFrame, table_name: str, checks: list[Check]) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``df`` that measures ``checks`` while it is written, and a function that gives their results afterwards.
+
+    The rows are not read again for them.  None of the checks may count distinct values.
+    """
+    if not checks:
+        return df, lambda: run_checks(df, table_name, checks)
+    seen = Observation()
+    aggs = _aggregates(checks)
+    schema = df.agg(*aggs).schema
+
+    def results() -> DataFrame:
+        found = seen.get
+        return _results(df.sparkSession.createDataFrame([tuple(found[f.name] for f in schema)], schema), table_name, checks)
+
+    return df.observe(seen, *aggs), results
+
+
+def _aggregates(checks: list[Check]) -> list[Column]:
     aggs = [c.observed.cast("double").alias(f"_o{i}") for i, c in enumerate(checks)]
-    aggs += [c.aux.alias(f"_a{i}") for i, c in enumerate(checks) if c.aux is not None]
-    wide = df.agg(*aggs)
+    return aggs + [c.aux.alias(f"_a{i}") for i, c in enumerate(checks) if c.aux is not None]
+
+
+def _results(wide: DataFrame, table_name: str, checks: list[Check]) -> DataFrame:
+    """``check_results`` rows from the one row that holds all aggregates."""
     rows = []
     for i, c in enumerate(checks):
         obs = F.col(f"_o{i}")

@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablegate.functions.checks import FAIL, PASS, q
+from tablegate.functions.checks import FAIL, PASS, Check, always_pass, q, run_checks, watch_checks
 from tablegate.functions.sqlscope import scoped_rename
 from tablegate.operators import impact
 from tablegate.sources.store import TableStore
@@ -152,22 +152,25 @@ def column_rename_migration(store: TableStore, name: str, old: str, new: str, ob
     return store.read(progress)
 
 
-def gated_promotion(store: TableStore, name: str, candidate: DataFrame, checks) -> DataFrame:
-    """Publish ``candidate`` as ``name`` only if ``checks`` finds no FAIL row.
+def gated_promotion(store: TableStore, name: str, candidate: DataFrame, checks, checklist: list[Check] = ()) -> DataFrame:
+    """Publish ``candidate`` as ``name`` only if ``checklist`` and ``checks`` find no FAIL row.
 
-    The candidate is written as a staged version first; ``checks`` receives the
-    staged table and returns check results.  On a failure the published view
-    keeps pointing at the previous version.
+    The candidate is written as a staged version first.  Rows, NULLs, ranges and ages of the ``checklist`` are measured on
+    the way; only its distinct counts read the staged version again, and no other columns than theirs.  ``checks`` receives
+    the staged table and returns check results.  On a failure the published view keeps pointing at the previous version.
     """
     spark: SparkSession = store.spark
-    staged_version = store.write_version(name, candidate)
+    rows_written = Check("rows_written", None, F.count(F.lit(1)), always_pass)
+    watched, measured = watch_checks(candidate, name, [rows_written, *(c for c in checklist if not c.distinct)])
+    staged_version = store.write_version(name, watched)
     staged = store.read_version(name, staged_version)
-    results = checks(staged)
-    failed = results.where(F.col("status") == FAIL).count()
+    seen = measured().collect()
+    rows = next(r.observed for r in seen if r.check_name == "rows_written")
+    results = checks(staged).select("status").union(run_checks(staged, name, [c for c in checklist if c.distinct]).select("status"))
+    failed = sum(r.status == FAIL for r in seen) + results.where(F.col("status") == FAIL).count()
     published = failed == 0
     if published:
         store.publish(name, staged_version)
-    rows = staged.count()
     published_rows = store.read(name).count() if store.current_version(name) is not None else 0
     return spark.createDataFrame(
         [(int(rows), int(failed), bool(published), int(published_rows))],

@@ -215,13 +215,14 @@ def approx_key_candidates(df: DataFrame, cols: list[str] | None = None, rsd: flo
     return long_rows(wide, rows)
 
 
-def profile_checks(df: DataFrame, key: str | None = None, required: list[tuple[str, str, Column]] | None = None) -> list[Check]:
+def profile_checks(df: DataFrame, key: str | list[str] | None = None, required: list[tuple[str, str, Column]] | None = None) -> list[Check]:
     """The audit's checks for any table, chosen by column type at run time.
 
     NULLs and duplicate keys WARN; negatives, NULL keys and broken required
-    rules FAIL; time spans are informational.
+    rules FAIL; time spans are informational.  ``key`` names one or more columns; a key with a NULL part is a NULL key.
     """
-    key = key if key is not None else df.columns[0]
+    keys = key_columns(key if key is not None else df.columns[0])
+    whole, key = key_is_whole(keys), ", ".join(keys)
     checks = [
         Check("null_count", c, F.count_if(q(c).isNull()), above_zero(WARN), detail="NULL rows")
         for c in df.columns
@@ -236,10 +237,10 @@ def profile_checks(df: DataFrame, key: str | None = None, required: list[tuple[s
         for c in temporal_columns(df)
     ]
     checks.append(
-        Check("duplicate_count", key, F.count(q(key)) - F.count_distinct(q(key)), above_zero(WARN),
-              detail="non-NULL key rows minus distinct keys")
+        Check("duplicate_count", key, F.count_if(whole) - F.count_distinct(*[q(c) for c in keys]), above_zero(WARN),
+              detail="non-NULL key rows minus distinct keys", distinct=True)
     )
-    checks.append(Check("null_key", key, F.count_if(q(key).isNull()), above_zero(FAIL), detail="rows with NULL key"))
+    checks.append(Check("null_key", key, F.count_if(~whole), above_zero(FAIL), detail="rows with NULL key"))
     for column, label, cond in required or []:
         checks.append(
             Check(f"required:{column}", column, F.count_if(F.coalesce(cond, F.lit(False)) & q(column).isNull()),
@@ -248,7 +249,7 @@ def profile_checks(df: DataFrame, key: str | None = None, required: list[tuple[s
     return checks
 
 
-def profile_table(df: DataFrame, table_name: str, key: str | None = None,
+def profile_table(df: DataFrame, table_name: str, key: str | list[str] | None = None,
                   required: list[tuple[str, str, Column]] | None = None) -> DataFrame:
     """Audit any table for NULLs, negatives, time spans and key uniqueness in one scan."""
     return run_checks(df, table_name, profile_checks(df, key, required))

@@ -107,7 +107,7 @@ def release_checks(
     df: DataFrame,
     as_of,
     required: list[tuple[str, str, Column | None]] | None = None,
-    key: str | None = None,
+    key: str | list[str] | None = None,
     baseline: int | None = None,
     tol: float = 0.01,
     freshness_column: str = "load_date",
@@ -116,7 +116,8 @@ def release_checks(
 ) -> list[Check]:
     """The release checklist for any table; every failure is FAIL.
 
-    A rule on a column the table lacks is a FAIL row rather than an error.
+    ``key`` names one or more columns that identify a row together (default: the first column).  A rule on a column the
+    table lacks is a FAIL row rather than an error.
     """
     present = {c.lower(): c for c in df.columns}
 
@@ -141,10 +142,11 @@ def release_checks(
         scope = F.lit(True) if cond is None else F.coalesce(cond, F.lit(False))
         checks.append(Check("required", actual, F.count_if(scope & q(actual).isNull()), above_zero(FAIL),
                             detail=f"NULLs where {label}"))
-    key = key if key is not None else df.columns[0]
+    keys = key_columns(key if key is not None else df.columns[0])
+    whole = key_is_whole(keys)
     checks.append(
-        Check("primary_key", key, F.count(q(key)) - F.count_distinct(q(key)), key_verdict,
-              detail="surplus key rows; NULL keys also fail", aux=F.count_if(q(key).isNull()))
+        Check("primary_key", ", ".join(keys), F.count_if(whole) - F.count_distinct(*[q(c) for c in keys]), key_verdict,
+              detail="surplus key rows; NULL keys also fail", aux=F.count_if(~whole), distinct=True)
     )
     actual_fresh = present.get(freshness_column.lower())
     if actual_fresh is None:

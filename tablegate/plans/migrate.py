@@ -80,9 +80,7 @@ def gated_promotion(spark: SparkSession, folder: str) -> DataFrame:
     candidate = spark.read.parquet(table_path(folder, "flights_uat"))
 
     def checks(staged: DataFrame) -> DataFrame:
-        gate = release.release_check(staged, "flights", MONITOR_AS_OF, required=flight_required_rules(),
-                                     numeric=FLIGHT_NUMERIC)
-        suite = regression.regression_suite(spark, production, staged, "flights")
-        return reduce(DataFrame.unionByName, [gate, suite])
+        return regression.regression_suite(spark, production, staged, "flights")
 
-    return migrate.gated_promotion(store, "ops.flights", candidate, checks)
+    checklist = release.release_checks(candidate, MONITOR_AS_OF, required=flight_required_rules(), numeric=FLIGHT_NUMERIC)
+    return migrate.gated_promotion(store, "ops.flights", candidate, checks, checklist)

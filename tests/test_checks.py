@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tablegate.functions import checks as checks_module
 from tablegate.operators import metrics, profile, regression, release
 from tablegate.plans import quality
 from tablegate.plans import regression as regression_plans
@@ -19,6 +20,31 @@ def test_duplicate_stats_example(spark):
     assert (row.surplus_rows, row.repeated_keys, row.rows_involved, row.null_keys) == (2, 1, 3, 2)
 
 
+def test_keys_of_several_columns(spark):
+    rows = [(1, "a"), (1, "b"), (1, "a"), (2, None), (None, None), (2, "a")]
+    df = spark.createDataFrame(rows, "k int, part string")
+    row = metrics.duplicate_stats(df, ["k", "part"]).first()
+    assert (row.surplus_rows, row.repeated_keys, row.rows_involved, row.null_keys) == (1, 1, 2, 2)
+    found = {r.check_name: r for r in profile.profile_table(df, "t", ["k", "part"]).collect() if r.column_name == "k, part"}
+    assert found["duplicate_count"].observed == 1 and found["null_key"].observed == 2
+    gate = {r.check_name: r for r in release.release_check(df, "t", "2026-01-01 00:00:00", key=["k", "part"]).collect()}
+    assert (gate["primary_key"].column_name, gate["primary_key"].observed, gate["primary_key"].status) == ("k, part", 1, "FAIL")
+    whole = df.where("part = 'b' OR k = 2").na.drop()
+    assert release.release_checks(whole, "2026-01-01 00:00:00", key=["k", "part"])[1].distinct
+    assert {r.status for r in release.release_check(whole, "t", "2026-01-01 00:00:00", key=["k", "part"]).collect() if r.check_name == "primary_key"} == {"PASS"}
+
+
+def test_checks_measured_while_writing(spark, tmp_path):
+    loaded = dt.datetime(2026, 6, 1)
+    df = spark.createDataFrame([(1, -2.5, loaded), (1, 3.0, loaded), (None, None, None)], "k int, v double, load_date timestamp_ntz")
+    checks = release.release_checks(df, "2026-06-01 10:00:00", required=[("v", "always", None), ("gone", "always", None)])
+    plain = [c for c in checks if not c.distinct]
+    assert len(plain) == len(checks) - 1
+    watched, results = checks_module.watch_checks(df.repartition(3), "t", plain)
+    watched.write.parquet(str(tmp_path / "t"))
+    assert sorted(results().collect()) == sorted(checks_module.run_checks(df, "t", plain).collect())
+
+
 def test_row_count_rule_examples(spark):
     def status(b, c):
         base = spark.range(b).toDF("x")

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablegate.operators import migrate
+from tablegate.operators import migrate, release
 from tablegate.plans import migrate as migrate_plans
 from tablegate.plans import sources as plans
 from tablegate.sources.store import TableStore
@@ -155,6 +155,17 @@ def test_promotion_publishes_what_passes(spark):
     assert out.published and out.published_rows == 2 and store.read("ops.t").count() == 2
 
 
+def test_promotion_stops_at_each_kind_of_check(spark):
+    store = TableStore.isolated(spark)
+    store.publish("ops.t", store.write_version("ops.t", spark.createDataFrame([(1, 1)], "a int, b int")))
+    passed = lambda df: df.select(F.lit("PASS").alias("status"))
+    for rows, failed in (([(1, 5), (2, -1)], 1), ([(1, 5), (1, 6)], 1), ([(1, None), (1, -1)], 3), ([(1, 5), (2, 6), (3, 7)], 0)):
+        candidate = spark.createDataFrame(rows, "a int, b int")
+        checklist = [c for c in release.release_checks(candidate, "2026-06-01", required=[("b", "always", None)]) if c.check_name != "freshness"]
+        out = migrate.gated_promotion(store, "ops.t", candidate, passed, checklist).first()
+        assert tuple(out) == (len(rows), failed, failed == 0, 1 if failed else len(rows))
+
+
 def test_gated_promotion_keeps_production(spark, sf001):
     out = migrate_plans.gated_promotion(spark, sf001).first()
     flights = spark.read.parquet(f"{sf001}/flights.parquet").count()

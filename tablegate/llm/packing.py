@@ -70,57 +70,59 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return where
 
 
-def local_search(lengths: np.ndarray, where: np.ndarray, capacity: int, steps: int = 2000) -> np.ndarray:
+def local_search(lengths: np.ndarray, where: np.ndarray, capacity: int) -> np.ndarray:
     """Empties bins by moving documents, exchanging one for one and two for one between underfull bins.
 
-    Every step takes the emptiest bin and makes a fuller one fuller, so the sum of squared fills grows.  It ends when
-    the total needs every bin, when no step is left, or after ``steps`` steps.
+    Every step makes the fuller of two bins fuller, so the sum of squared fills grows.  The search ends when the total
+    needs every bin, or when no such step is left.
     """
     where = where.copy()
     fill = np.bincount(where, lengths).astype(np.int64)
     fewest = -(-int(lengths.sum()) // capacity)
-    stuck: set[int] = set()
-    for _ in range(steps):
-        if np.count_nonzero(fill) <= fewest:
-            break
-        order = [b for b in np.flatnonzero((fill > 0) & (fill < capacity)) if b not in stuck]
-        if not order:
-            break
-        low = min(order, key=lambda b: fill[b])
-        step = _step(lengths, where, fill, low, capacity)
-        if step is None:
-            stuck.add(low)
-            continue
-        out, back, to = step
-        gain = int(lengths[out].sum() - lengths[back].sum())
-        where[out], where[back] = to, low
-        fill[to] += gain
-        fill[low] -= gain
-        stuck.clear()
+    while np.count_nonzero(fill) > fewest and _improve(lengths, where, fill, capacity):
+        pass
     return np.unique(where, return_inverse=True)[1]
 
 
-def _step(lengths: np.ndarray, where: np.ndarray, fill: np.ndarray, low: int, capacity: int) -> tuple[list[int], list[int], int] | None:
-    """Items to take from bin ``low``, items it gets in return, and the bin they are exchanged with."""
-    own = np.flatnonzero(where == low)
-    room = capacity - fill
-    room[low] = -1
-    bins = np.flatnonzero((fill >= fill[low]) & (room > 0))
-    if not len(bins) or not len(own):
-        return None
-    for i in own[np.argsort(-lengths[own], kind="stable")]:
-        fits = bins[room[bins] >= lengths[i]]
-        if len(fits):
-            return [i], [], int(fits[np.argmin(room[fits])])
-    others = np.flatnonzero((room[where] > 0) & (fill[where] >= fill[low]))
-    pairs = [(i, j) for a, i in enumerate(own) for j in own[a + 1 :]] if len(own) <= 32 else []
-    for out in [*([i] for i in own), *map(list, pairs)]:
-        gain = lengths[out].sum() - lengths[others]
-        good = (gain > 0) & (gain <= room[where[others]])
-        if good.any():
-            k = others[good][np.argmax(gain[good])]
-            return out, [k], int(where[k])
-    return None
+def _improve(lengths: np.ndarray, where: np.ndarray, fill: np.ndarray, capacity: int) -> bool:
+    """Goes through the underfull bins, fullest first; each may give documents to one before it.  False if none could.
+
+    ``reach[n]`` is the most that some bin can take for a document of ``n`` tokens that it gives back, ``reach[0]`` the
+    most that it can take for nothing.  Later bins have more room, so the last one with such a document counts.
+    """
+    bins = np.flatnonzero((fill > 0) & (fill < capacity))
+    bins = bins[np.argsort(-fill[bins], kind="stable")]
+    items = np.flatnonzero(fill[where] < capacity)
+    items = items[np.lexsort((-lengths[items], where[items]))]
+    first, last = (np.searchsorted(where[items], bins, side) for side in ("left", "right"))
+    reach = np.zeros(capacity + 1, np.int64)
+    holder, given = np.full(capacity + 1, -1), np.full(capacity + 1, -1)
+    improved = False
+    for low, a, b in zip(bins.tolist(), first.tolist(), last.tolist()):
+        own = items[a:b]
+        size = lengths[own]
+        if b - a > 2:  # no step needs a third document of one length, which leaves few in any bin
+            needed = np.append([True, True], size[2:] != size[:-2])
+            own, size = own[needed], size[needed]
+        i, j = np.triu_indices(len(own), 1)
+        out = np.concatenate([size, size[i] + size[j]])
+        back = np.searchsorted(np.maximum.accumulate(reach), out)
+        best = int(np.argmax(out - back))
+        gain = int(out[best] - back[best])
+        if gain <= 0:
+            room = capacity - fill[low]
+            reach[size], holder[size], given[size] = size + room, low, own
+            reach[0], holder[0] = room, low
+            continue
+        to, returned = int(holder[back[best]]), int(given[back[best]])
+        where[own[[best]] if best < len(own) else own[[i[best - len(own)], j[best - len(own)]]]] = to
+        if returned >= 0:
+            where[returned] = low
+        fill[to] += gain
+        fill[low] -= gain
+        reach[holder == to] = 0  # both bins have changed and wait for the next round
+        improved = True
+    return improved
 
 
 def pack(cut: DataFrame, capacity: int = 4096) -> DataFrame:

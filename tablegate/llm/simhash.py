@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablegate.llm.components import smallest_reachable
-from tablegate.llm.texts import chunks, with_text
+from tablegate.llm.texts import chunks, row_key, with_text
 from tablegate.session import work_root
 
 SEED = 42
@@ -263,9 +263,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, bits: int = 4, segments:
 def first_of_each_group(docs: DataFrame, shingle: int = 4, bits: int = 4) -> DataFrame:
     """The rows of ``docs``, all columns as they were, without near copies.
 
-    Of each group the row with the smallest ``doc_id`` stays; rows that repeat that id stay once, with the greatest
-    content.  Rows with a NULL ``doc_id`` stay only if they stand alone among NULL ids of one group.
+    Of each group one row stays, that with the smallest ``doc_id``; NULL ids come last.  Rows are told apart by id and text,
+    so that a NULL or repeated id takes no other row with it.  Of rows equal in both, one stays.
     """
-    groups = near_duplicates(docs, shingle, bits)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row_key("doc_id", "text").alias("row"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle, bits)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id.row").alias("kept_row")).distinct()
+    single = docs.withColumn("kept_row", row_key("doc_id", "text")).join(kept, "kept_row", "left_semi")
+    return single.dropDuplicates(["kept_row", "doc_id"]).select(*(F.col(f"`{c}`") for c in docs.columns))

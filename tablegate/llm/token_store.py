@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablegate.llm.texts import mix, slices, with_text
+from tablegate.llm.texts import mix, slices, staged, with_text
 from tablegate.llm.tokens import ENCODED_BYTES, encoder
 
 HEADER = "<qII"
@@ -56,14 +56,17 @@ def write_shards(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_b
     encoded.write.option("lineSep", end).option("encoding", "ISO-8859-1").option("compression", "none").text(folder)
 
 
+def _shard_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(paths)
+    return files.withColumn("shard", F.regexp_extract("path", r"part-(\d+)", 1).cast("int"))
+
+
 def read_records(spark: SparkSession, folder: str, id_bytes: int = 2) -> DataFrame:
     """Every record of the shards: ``shard, doc_id, offset, first_offset, before, n_tokens, ids_crc32``.
 
     ``offset`` is the record's place in the file, ``first_offset`` that of the first record with the same id, ``before``
     the number of ids in the shard before it.  ``ids_crc32`` covers the ids as 32-bit integers.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
-    shard = F.regexp_extract("path", r"part-(\d+)", 1).cast("int")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,7 +85,7 @@ def read_records(spark: SparkSession, folder: str, id_bytes: int = 2) -> DataFra
                 arrays = [pa.array([number] * len(rows), pa.int32()), *(pa.array(c, pa.int64()) for c in columns)]
                 yield pa.RecordBatch.from_arrays(arrays, ["shard", "doc_id", "offset", "first_offset", "before", "n_tokens", "ids_crc32"])
 
-    return files.select(shard.alias("shard"), "content").mapInArrow(walk, "shard int, doc_id long, offset long, first_offset long, before long, n_tokens long, ids_crc32 long")
+    return _shard_files(spark, folder).select("shard", "content").mapInArrow(walk, "shard int, doc_id long, offset long, first_offset long, before long, n_tokens long, ids_crc32 long")
 
 
 def perfect_hash(keys: np.ndarray) -> list[np.ndarray]:
@@ -123,6 +126,7 @@ def _bucket(key: Column, buckets: int) -> Column:
 def write_index(records: DataFrame, folder: str) -> None:
     """Builds the index over the shards' records, each bucket of keys in a task of its own."""
     keys = records.where("offset = first_offset").select(F.coalesce("doc_id", F.lit(KEY_OF_NULL)).alias("key"), "shard", "offset")
+    keys = staged(keys, "record-keys")
     buckets = max(1, -(-keys.count() // BUCKET_KEYS))
 
     def build(rows: pa.Table) -> pa.Table:
@@ -170,15 +174,55 @@ def lookup(keys: DataFrame, index: str) -> DataFrame:
     return wanted.groupBy("bucket").cogroup(stored.groupBy("bucket")).applyInArrow(find, "key long, shard int, offset long")
 
 
+def fetch_ids(spark: SparkSession, keys: DataFrame, shards: str, index: str, id_bytes: int = 2) -> DataFrame:
+    """The token ids of the documents with the given keys: ``doc_id, ids``, a row for each record of a repeated id.
+
+    Only the shards to which the index points are opened, and in them only the records at the stored offsets.  Unknown keys
+    give no row.  This is for a selection of documents; ``stored_documents`` goes through a whole store.
+    """
+    found = staged(lookup(keys, index), "found-keys")
+    names = _shard_files(spark, shards).select("path", "shard").join(found.select("shard").distinct(), "shard", "left_semi")
+    paths = [r.path for r in names.select("path").collect()]
+    places = found.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("offset", "key"))).alias("places"))
+    out = "doc_id long, ids array<int>"
+    if not paths:
+        return spark.createDataFrame([], out)
+
+    def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, wanted in zip(batch.column("content"), batch.column("places").to_pylist()):
+                data, keys, ids = memoryview(content.as_buffer()), [], []
+                for place in wanted:
+                    at, key = place["offset"], None if place["key"] == KEY_OF_NULL else place["key"]
+                    while at < len(data):
+                        stored, n, null = struct.unpack_from(HEADER, data, at)
+                        if (None if null else stored) != key:
+                            break
+                        keys.append(key)
+                        ids.append(np.frombuffer(data, f"<u{id_bytes}", n, at + HEADER_BYTES).astype(np.int32))
+                        at += HEADER_BYTES + n * id_bytes
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
+
+    return _shard_files(spark, paths).join(places, "shard").select("content", "places").mapInArrow(take, out)
+
+
+def _shard_starts(records: DataFrame) -> DataFrame:
+    """``shard, base``: the number of ids in all shards before each, summed over blocks of shards and then within them."""
+    sizes = records.groupBy("shard").agg(F.sum("n_tokens").alias("size")).withColumn("block", F.floor(F.col("shard") / 1000))
+    blocks = sizes.groupBy("block").agg(F.sum("size").alias("held"))
+    blocks = blocks.select("block", (F.sum("held").over(Window.orderBy("block")) - F.col("held")).alias("start"))
+    within = F.sum("size").over(Window.partitionBy("block").orderBy("shard")) - F.col("size")
+    return sizes.withColumn("within", within).join(blocks, "block").select("shard", (F.col("start") + F.col("within")).alias("base"))
+
+
 def stored_documents(spark: SparkSession, keys: DataFrame, shards: str, index: str, id_bytes: int = 2) -> DataFrame:
     """What the files hold for the given keys: ``doc_id, start, n_tokens, ids_crc32``.
 
-    ``start`` counts the ids of all documents before it.  A repeated id gives a row for each of its records.
+    ``start`` counts the ids of all documents before it, for which every shard is read once.  A repeated id gives a row for
+    each of its records.
     """
-    records = read_records(spark, shards, id_bytes)
-    sizes = records.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
-    bases = sizes.select("shard", (F.sum("size").over(Window.orderBy("shard")) - F.col("size")).alias("base"))
+    records = staged(read_records(spark, shards, id_bytes), "stored-records")
     found = lookup(keys, index).select("key", F.col("shard").alias("in_shard"), F.col("offset").alias("at"))
     same = (records["shard"] == found["in_shard"]) & (records["first_offset"] == found["at"]) & (F.coalesce("doc_id", F.lit(KEY_OF_NULL)) == found["key"])
-    read = records.join(found, same).join(bases, "shard")
+    read = records.join(found, same).join(_shard_starts(records), "shard")
     return read.select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

@@ -69,7 +69,7 @@ def test_links_connect_chains_and_dense_groups(spark, most):
     signed = [p - (1 << 64) if p >> 63 else p for p in prints]
     frame = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
     links = simhash.linked_fingerprints(frame, most=most).collect()
-    assert all(((r.a ^ r.b) & (1 << 64) - 1).bit_count() <= 64 for r in links)
+    assert {r.a for r in links} | {r.b for r in links} <= set(signed)
     at = {p: i for i, p in enumerate(signed)}
     parent = list(range(len(prints)))
 
@@ -98,3 +98,15 @@ def test_empty_table(spark):
 def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(3, "a b c d e"), (1, "A b c d e"), (2, "quite another text here")], "doc_id long, text string")
     assert sorted(r.doc_id for r in simhash.first_of_each_group(docs).withColumn("n", F.lit(1)).collect()) == [1, 2]
+
+
+def test_rows_with_missing_and_repeated_ids(spark):
+    rows = [
+        (1, "the same row twice over", 5), (1, "the same row twice over", 5), (1, "another text under that id", 6),
+        (None, "the same row twice over", 7), (None, "only here and without an id", 8), (None, "only here and without an id", 8), (None, "one more unnamed text", 9),
+        (4, None, 1), (5, "", 2),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept_id int")
+    kept = simhash.first_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.kept_id for r in kept.collect()) == [1, 5, 6, 8, 9]

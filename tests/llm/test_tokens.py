@@ -80,6 +80,30 @@ def test_search_empties_bins():
             found = packing.local_search(lengths, start, 100)
             assert np.bincount(found, lengths).max() <= 100
             assert found.max() <= start.max()
+            assert found.max() + 1 == -(-lengths.sum() // 100) or not better_steps(lengths, found, 100)
+
+
+def better_steps(lengths, where, capacity):
+    """Every move or exchange (one or two documents for none or one) that makes the fuller of two bins fuller."""
+    fill = np.bincount(where, lengths)
+    steps = []
+    for low in range(len(fill)):
+        own = np.flatnonzero(where == low).tolist()
+        for out in [*([i] for i in own), *([i, j] for i in own for j in own if i < j)]:
+            for to in range(len(fill)):
+                if to != low and fill[to] >= fill[low]:
+                    for back in [0, *lengths[where == to]]:
+                        if 0 < lengths[out].sum() - back <= capacity - fill[to]:
+                            steps.append((low, out, to, back))
+    return steps
+
+
+def test_search_of_many_short_documents():
+    # 50 documents a bin: the exchange of two for one is needed here as well.
+    lengths = np.array([3] * 33 + [2] * 50 + [1] * 17)
+    where = np.arange(100) % 4
+    found = packing.local_search(lengths, where, 54)
+    assert np.bincount(found, lengths).max() <= 54 and not better_steps(lengths, found, 54) or found.max() + 1 == -(-lengths.sum() // 54)
 
 
 def test_perfect_hash_is_minimal():
@@ -103,6 +127,26 @@ def test_store_round_trip(spark, vocabulary, plain):
     assert sorted(((r.doc_id, r.n_tokens, r.ids_crc32) for r in found), key=key) == sorted(made, key=key)
     absent = spark.createDataFrame([(999,), (-19,)], "k long")
     assert token_store.lookup(absent, f"{folder}/index").count() == 0
+    assert token_store.fetch_ids(spark, absent, f"{folder}/shards", f"{folder}/index").count() == 0
+    wanted = spark.createDataFrame([(1,), (None,), (999,), (1,)], "k long")
+    fetched = token_store.fetch_ids(spark, wanted, f"{folder}/shards", f"{folder}/index").collect()
+    expected = [(i, [*plain(t), 2]) for i, t in rows if i in (1, None)]
+    assert sorted(((r.doc_id, r.ids) for r in fetched), key=str) == sorted(expected, key=str)
+
+
+def test_fetch_opens_only_the_shard_of_the_key(spark, vocabulary, plain, tmp_path):
+    docs = spark.createDataFrame([(i, f"document {i} " * 50) for i in range(40)], "doc_id long, text string")
+    folder = str(tmp_path)
+    token_store.write_shards(docs, f"{folder}/shards", vocabulary, end_id=2, shard_text_bytes=4000)
+    token_store.write_index(token_store.read_records(spark, f"{folder}/shards"), f"{folder}/index")
+    one = spark.createDataFrame([(17,)], "k long")
+    shard = token_store.lookup(one, f"{folder}/index").first().shard
+    others = [p for p in (tmp_path / "shards").glob("part-*") if not p.name.startswith(f"part-{shard:05d}")]
+    assert len(others) > 3
+    for path in others:  # spoilt for the test: the first header promises far more ids than the file holds
+        path.write_bytes(b"\xff" * 20)
+        (path.parent / f".{path.name}.crc").unlink(missing_ok=True)
+    assert [tuple(r) for r in token_store.fetch_ids(spark, one, f"{folder}/shards", f"{folder}/index").collect()] == [(17, [*plain("document 17 " * 50), 2])]
 
 
 def test_empty_tables(spark, vocabulary):

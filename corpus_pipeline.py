@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns what it kept; ``run`` writes every stage's result to the shared
 work folder, so that a later stage that fails or loses executors does not repeat earlier ones.
+
+NULL and empty texts have no words and go with the first stage.  Rows are told apart by id and text: a NULL or repeated
+id takes no other row with it, and of equal rows one is kept.  Columns beyond ``doc_id``, ``text`` and ``source`` pass
+through; an empty table gives no sequences.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ def quality_filter(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def boilerplate_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Takes lines out of the texts that stand on many sites."""
     cleaned = line_spread.remove_boilerplate(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cleaned.select(docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 
 def ts_lit(value) -> Column:
-    """A ``timestamp_ntz`` literal from a string, date or datetime.
+    """A ``timestamp_ntz`` literal from a string, date or datetime; None stands for now, in UTC.
 
     Casting a string literal folds to a constant, so comparisons against bare
     columns still reach the Parquet scan as pushed filters.
     """
     if isinstance(value, Column):
         return value
+    if value is None:
+        value = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, _dt.datetime):
         value = value.isoformat(sep=" ")
     elif isinstance(value, _dt.date):

@@ -85,12 +85,15 @@ def alert_outbox(runs: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def recent_alert_history(runs: DataFrame, hours: int = 1, as_of=None) -> DataFrame:
-    """Runs scheduled in the last ``hours`` up to ``as_of`` (default: the latest run), newest first."""
+    """Runs scheduled in the last ``hours`` up to ``as_of`` (default: the latest run), newest first.
+
+    The time of the latest run is read first, so that the period reaches the scan as a filter and older files and row
+    groups of a long history are skipped.
+    """
     if as_of is None:
-        anchor = runs.agg(F.max("scheduled_time").alias("_as_of"))
-        window = runs.crossJoin(anchor).where(
-            F.col("scheduled_time").between(F.col("_as_of") - F.make_dt_interval(hours=F.lit(hours)), F.col("_as_of"))
-        )
+        as_of = runs.agg(F.max("scheduled_time")).first()[0]
+    if as_of is None:
+        window = runs.where(F.lit(False))
     else:
         end = _as_datetime(as_of)
         window = runs.where(F.col("scheduled_time").between(ts_lit(end - _dt.timedelta(hours=hours)), ts_lit(end)))

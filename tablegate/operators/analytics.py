@@ -16,6 +16,8 @@ from tablegate.functions.columns import div0null, money, pct, ratio, ts_lit
 
 
 def _as_datetime(value) -> _dt.datetime:
+    if value is None:
+        return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, _dt.datetime):
         return value
     return _dt.datetime.fromisoformat(str(value))
@@ -32,16 +34,18 @@ def first_flight_rows(flights: DataFrame, columns: list[str]) -> DataFrame:
     return flights.groupBy("flight_id").agg(ordered).select("flight_id", *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
-def status_by_hub(flights: DataFrame, as_of, days: int = 90) -> DataFrame:
+def status_by_hub(flights: DataFrame, as_of=None, days: int = 90, exclude_cancelled: bool = False) -> DataFrame:
     """Status counts and delay rate per departure airport over a trailing period.
 
     The period covers ``[as_of - days, as_of]`` on ``scheduled_departure``, both
-    ends included; every row counts, repeated ones too.
+    ends included; ``as_of`` is now by default.  Every row counts, repeated ones too.
+    ``exclude_cancelled`` relates delays to the flights that were not cancelled.
     """
     end = _as_datetime(as_of)
     start = end - _dt.timedelta(days=days)
     in_period = flights.where(F.col("scheduled_departure").between(ts_lit(start), ts_lit(end)))
     status = F.col("status")
+    base = F.col("total_flights") - F.col("cancelled") if exclude_cancelled else F.col("total_flights")
     return (
         in_period.groupBy("departure_airport")
         .agg(
@@ -50,7 +54,7 @@ def status_by_hub(flights: DataFrame, as_of, days: int = 90) -> DataFrame:
             F.count_if(status == "CANCELLED").alias("cancelled"),
             F.count(F.lit(1)).alias("total_flights"),
         )
-        .withColumn("delay_rate_pct", pct("delayed", "total_flights"))
+        .withColumn("delay_rate_pct", pct("delayed", base))
     )
 
 

@@ -81,8 +81,8 @@ def freshness_status(newest: Column, as_of: Column, max_seconds: int) -> tuple[C
     return age, F.when(F.coalesce(age <= max_seconds, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
 
 
-def freshness_check(df: DataFrame, as_of, column: str = "load_date", max_seconds: int = 86400) -> DataFrame:
-    """Newest load, its age at ``as_of`` and PASS only within ``max_seconds``."""
+def freshness_check(df: DataFrame, as_of=None, column: str = "load_date", max_seconds: int = 86400) -> DataFrame:
+    """Newest load, its age at ``as_of`` (default: now) and PASS only within ``max_seconds``."""
     wide = df.agg(F.max(q(column)).cast("timestamp_ntz").alias("newest_load"))
     age, status = freshness_status(F.col("newest_load"), ts_lit(as_of), max_seconds)
     return wide.select("newest_load", age.alias("age_seconds"), status.alias("status"))
@@ -169,7 +169,7 @@ def release_checks(
     return checks
 
 
-def release_check(df: DataFrame, table_name: str, as_of, **kwargs) -> DataFrame:
+def release_check(df: DataFrame, table_name: str, as_of=None, **kwargs) -> DataFrame:
     """Run the release checklist over ``df`` in one scan; ``check_results`` rows."""
     return run_checks(df, table_name, release_checks(df, as_of, **kwargs))
 

@@ -213,3 +213,19 @@ def test_only_differing_ranges_are_compared(spark):
     changed = base.withColumn("v", F.when(F.col("k") == 11, F.lit(None)).otherwise(F.col("v")))
     kept = regression.differing_ranges(base, changed, "k", values=["v"])
     assert [r.k for r in regression.value_diff(*kept, ["k"]).collect()] == [11]
+
+
+def test_checks_are_made_now_by_default(spark):
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    df = spark.createDataFrame([(now - dt.timedelta(hours=2),)], "load_date timestamp_ntz")
+    assert 7200 <= metrics.metric_freshness(df, "load_date").first().age_seconds < 7500
+    assert release.freshness_check(df).first().status == "PASS"
+
+
+def test_delay_rate_without_cancelled_flights(spark):
+    from tablegate.operators.analytics import status_by_hub
+
+    rows = [("AAA", dt.datetime(2026, 5, 1), s) for s in ["DELAYED", "ON_TIME", "CANCELLED", "CANCELLED"]]
+    flights = spark.createDataFrame(rows, "departure_airport string, scheduled_departure timestamp_ntz, status string")
+    assert status_by_hub(flights, "2026-05-02").first().delay_rate_pct == 25
+    assert status_by_hub(flights, "2026-05-02", exclude_cancelled=True).first().delay_rate_pct == 50

@@ -194,3 +194,39 @@ def test_scheduled_alerts_correct_late_results_and_notify_once(spark):
     assert checks["high"] == [(1, 9.0, True), (2, 2.0, False), (3, 2.0, False), (4, 7.0, True), (5, 7.0, True)]
     assert not any(fired for _, _, fired in checks["open"] + checks["lost"])
     assert sorted(r.scheduled_time.hour for r in scheduled.outbox(spark, state).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_hours_are_corrected_and_judged_by_the_rules_table(spark, tmp_path):
+    source, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
+    schema = "at timestamp_ntz, kind string, note string"
+    rules = spark.createDataFrame(
+        [("any", "B1", 0.0, True), ("many", "B1", 1.0, True), ("off", "B1", 0.0, False), ("open", "B2", None, True), ("old", "B3", 0.0, True)],
+        "alert_name string, binding_id string, threshold double, enabled boolean")
+    bound = "binding_id string, table_name string, metric_name string, column_name string, where_sql string, schedule string"
+    bindings = spark.createDataFrame([("B1", "t", "NULL_COUNT", "note", "kind = 'x'", None), ("B2", "t", "NULL_COUNT", "kind", None, None), ("B3", "t", "FRESHNESS", "at", None, None)], bound).collect()
+    empty = spark.createDataFrame([], schema)
+    conditions = windows.null_conditions(empty, bindings, rules.collect())
+    assert sorted(conditions) == ["B1", "B2"]
+    one, two = dt.datetime(2026, 5, 1, 1, 30), dt.datetime(2026, 5, 1, 2, 0)
+
+    def deliver(rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
+        windows.hourly_counts(spark, source, empty.schema, conditions, state, ckpt, "at")
+        judged = windows.judged_hours(windows.current_hours(spark, state), rules).collect()
+        return {(r.window_start.hour, r.alert_name): (r.rows, r.value, r.breach) for r in judged}
+
+    first = deliver([(one, "x", None), (one, None, None), (two, "x", "fine"), (None, "x", None)])
+    assert first == {(1, "any"): (2, 1, True), (1, "many"): (2, 1, False), (1, "open"): (2, 1, False), (2, "any"): (1, 0, False), (2, "many"): (1, 0, False), (2, "open"): (1, 0, False)}
+    late = deliver([(one, "x", None)])
+    assert late == first | {(1, "any"): (3, 2, True), (1, "many"): (3, 2, True), (1, "open"): (3, 1, False)}
+
+
+def test_silent_feed_is_judged_without_a_batch(spark, tmp_path):
+    source, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    spark.createDataFrame([], SCHEMA).write.parquet(source)
+    assert windows.watch_feed(spark, source, schema, state, ckpt, as_of="2026-05-01 12:00:00").first().stale
+    _deliver(spark, [("a", dt.datetime(2026, 5, 1, 11, 30))], source)
+    seen = [windows.watch_feed(spark, source, schema, state, ckpt, as_of=f"2026-05-01 {h}:00:00").first() for h in (12, 15)]
+    assert [(r.age_seconds, r.stale) for r in seen] == [(1800, False), (12600, True)]
+    assert spark.read.parquet(f"{state}/freshness").count() == 3

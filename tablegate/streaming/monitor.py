@@ -6,7 +6,7 @@ partitions, so it is harmless.  A batch adds to the totals of the batch before.
 a snapshot of all keys, of which only the parts with such keys are read, and in the batches since that snapshot.
 
 ``duplicate_monitor`` keeps the row count of each key in Spark's state store (the checkpoint) and adds to its totals what the
-keys of a batch change.
+keys of a batch change.  The counts of many keys form one state, so that a large batch does not call Python once for each key.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ import hashlib
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -184,14 +186,27 @@ def _counted(key: str):
     return counted
 
 
-def _add_rows(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Adds the rows that arrived to a key's count; what that changes in the totals of the table."""
-    before = state.get[0] if state.exists else 0
-    after = before + sum(int(rows["n"].sum()) for rows in arrived)
-    state.update((after,))
-    present = key[0] is not None
-    surplus = max(after - 1, 0) - max(before - 1, 0) if present else 0
-    yield pd.DataFrame({"rows": [after - before], "surplus_rows": [surplus], "repeated_keys": [int(present and before < 2 <= after)]})
+# Keys are dealt to so many groups by hash; the counts of a group are kept together.  A checkpoint holds for one number only.
+KEY_GROUPS = 4096
+COUNTS = pa.schema([("key", pa.string()), ("n", pa.int64())])
+
+
+def _totals(counts: pa.Table) -> np.ndarray:
+    """Rows, surplus rows and repeated keys of a table with one row for each key."""
+    present = counts.column("n").filter(pc.is_valid(counts.column("key"))).to_numpy()
+    return np.array([pc.sum(counts.column("n")).as_py() or 0, present.sum() - len(present), np.count_nonzero(present > 1)], np.int64)
+
+
+def _add_rows(group: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Adds the rows that arrived to the counts of a group of keys; what that changes in the totals of the table."""
+    before = pa.ipc.open_stream(state.get[0]).read_all() if state.exists else COUNTS.empty_table()
+    new = [pa.Table.from_pandas(rows[COUNTS.names], COUNTS, preserve_index=False) for rows in arrived]
+    after = pa.concat_tables([before, *new]).group_by("key").aggregate([("n", "sum")]).select(["key", "n_sum"]).rename_columns(COUNTS.names)
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, COUNTS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(after)
+    state.update((sink.getvalue().to_pybytes(),))
+    yield pd.DataFrame([_totals(after) - _totals(before)], columns=["rows", "surplus_rows", "repeated_keys"])
 
 
 DUPLICATES_DDL = "rows bigint, surplus_rows bigint, repeated_keys bigint"
@@ -200,12 +215,13 @@ DUPLICATES_DDL = "rows bigint, surplus_rows bigint, repeated_keys bigint"
 def duplicate_monitor(spark: SparkSession, source: str, schema: StructType, key: str, state: str, checkpoint: str) -> None:
     """Whole-table rows, surplus rows and repeated keys of ``key`` over a file stream.
 
-    The count of each key lives in the streaming state store.  A trigger touches the keys that arrived only; what they
-    change is added to the totals of the batch before and written as this batch's partition.
+    The count of each key lives in the streaming state store.  A trigger touches only the groups of keys in which rows
+    arrived; what they change is added to the totals of the batch before and written as this batch's partition.
     """
     keys = file_stream(spark, source, schema).select(q(key).cast("string").alias("key"))
     counts = keys.mapInArrow(_counted("key"), "key string, n bigint")
-    changes = counts.groupBy("key").applyInPandasWithState(_add_rows, DUPLICATES_DDL, "n bigint", "update", GroupStateTimeout.NoTimeout)
+    grouped = counts.withColumn("group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)))
+    changes = grouped.groupBy("group").applyInPandasWithState(_add_rows, DUPLICATES_DDL, "counts binary", "update", GroupStateTimeout.NoTimeout)
     names = ["rows", "surplus_rows", "repeated_keys"]
 
     def process(batch: DataFrame, batch_id: int) -> None:

@@ -63,6 +63,18 @@ def test_duplicate_monitor_repeats_a_batch_that_was_cut_off(spark):
     assert tuple(monitor.duplicate_summary(spark, state).first()) == (5, 2, 1)
 
 
+def test_duplicate_monitor_keeps_many_keys_in_one_state(spark):
+    root = tempfile.mkdtemp(prefix="tg-many-")
+    source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for first in (0, 15_000):
+        ids = spark.range(first, first + 20_000).selectExpr("concat('k', id) AS booking_id", "TIMESTAMP_NTZ '2026-05-01 10:00:00' AS load_date")
+        ids.coalesce(1).write.mode("append").parquet(source)
+        monitor.duplicate_monitor(spark, source, schema, "booking_id", state, ckpt)
+    assert tuple(monitor.duplicate_summary(spark, state).first()) == (40_000, 5_000, 5_000)
+    assert spark.read.format("statestore").load(ckpt).count() <= monitor.KEY_GROUPS
+
+
 def test_monitor_on_change_equals_whole_table(spark):
     root = tempfile.mkdtemp(prefix="tg-monitor-")
     source, state, ckpt = (os.path.join(root, n) for n in ("src", "state", "ckpt"))

@@ -1,11 +1,13 @@
 """Profiling any table: NULLs, numeric anomalies, time ranges, value shares and keys.
 
-Each profile is one wide aggregation over the table reshaped into long rows, so
-the number of scans does not grow with the number of columns.
+Each profile but the exact key check is one wide aggregation over the table reshaped into
+long rows, so the number of scans does not grow with the number of columns.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -167,26 +169,22 @@ def null_patterns(df: DataFrame, column: str, by: str) -> DataFrame:
 
 
 def key_candidates(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Exact uniqueness of candidate key columns; defaults to the first column."""
-    cols = cols if cols is not None else df.columns[:1]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs += [F.count_if(q(c).isNull()).alias(f"_n{i}"), F.count_distinct(q(c)).alias(f"_d{i}")]
-    wide = df.agg(*aggs)
-    rows = []
-    for i, c in enumerate(cols):
-        rows_, nulls, distinct = F.col("_rows"), F.col(f"_n{i}"), F.col(f"_d{i}")
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                rows_.alias("row_count"),
-                nulls.alias("null_count"),
-                distinct.alias("distinct_count"),
-                ratio(distinct, rows_ - nulls).alias("uniqueness"),
-                ((nulls == 0) & (distinct == rows_)).alias("is_unique"),
-            )
-        )
-    return long_rows(wide, rows)
+    """Exact uniqueness of candidate key columns; defaults to the first column.
+
+    Each column is read and grouped by itself, so that a task holds the values of one column only.
+    """
+    found = []
+    for c in cols if cols is not None else df.columns[:1]:
+        values = df.select(q(c).alias("_value")).groupBy("_value").agg(F.count(F.lit(1)).alias("_n"))
+        rows = F.coalesce(F.sum("_n"), F.lit(0))
+        nulls = F.coalesce(F.sum(F.when(F.col("_value").isNull(), F.col("_n"))), F.lit(0))
+        counts = values.agg(rows.alias("row_count"), nulls.alias("null_count"), F.count("_value").alias("distinct_count"))
+        found.append(counts.select(F.lit(c).alias("column_name"), "*"))
+    return reduce(DataFrame.union, found).select(
+        "*",
+        ratio(F.col("distinct_count"), F.col("row_count") - F.col("null_count")).alias("uniqueness"),
+        ((F.col("null_count") == 0) & (F.col("distinct_count") == F.col("row_count"))).alias("is_unique"),
+    )
 
 
 def approx_key_candidates(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:

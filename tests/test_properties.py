@@ -34,3 +34,11 @@ def test_profiles_ignore_partitioning(spark, values, parts):
     assert sorted(map(tuple, profile.duplicate_keys(df, "k").collect())) == sorted(
         map(tuple, profile.duplicate_keys(spread, "k").collect())
     )
+
+
+def test_key_candidates_group_each_column_by_itself(spark, capsys):
+    df = spark.createDataFrame([("a", 1), ("b", 1), (None, 2)], "k string, i int")
+    found = profile.key_candidates(df, ["k", "i"])
+    assert sorted(map(tuple, found.collect())) == [("i", 3, 0, 2, 2 / 3, False), ("k", 3, 1, 2, 1.0, False)]
+    found.explain()
+    assert "Expand" not in capsys.readouterr().out  # a task would hold the values of all columns

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 REMEMBERED = 500_000
 # Texts encoded together, in bytes; the more there are, the fewer words are looked up twice.
 ENCODED_BYTES = 4 << 20
+# Unknown words given to the tokenizer at once, which bounds what it holds for them.
+LEARNT_TOGETHER = 4_000
 
 
 class WordEncoder:
@@ -100,13 +102,19 @@ class WordEncoder:
                 new.append(w)
             else:
                 self.known[w] = ids
-        self._learn(new)
+        for i in range(0, len(new), LEARNT_TOGETHER):
+            self._learn(new[i : i + LEARNT_TOGETHER])
         for i in missing:
             found[i] = self.known[words[i]]
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's begin, with the total at the end."""
+        found = self._encode(texts)
+        pa.default_memory_pool().release_unused()  # several workers share the memory of an executor
+        return found
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
         encoded = words.flatten().dictionary_encode()
         found = self._look_up(encoded.dictionary.to_numpy(zero_copy_only=False).tolist())

@@ -43,6 +43,15 @@ def test_word_by_word_equals_whole_text(vocabulary, plain):
         assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == [plain(t) for t in texts]
 
 
+def test_many_new_words_reach_the_tokenizer_in_parts(vocabulary, plain, monkeypatch):
+    encoder, sizes, learn = WordEncoder(vocabulary), [], WordEncoder._learn
+    monkeypatch.setattr(WordEncoder, "_learn", lambda self, new: (sizes.append(len(new)), learn(self, new)))
+    text = " ".join(f"{a}{b}{c}{d}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd" for d in "efghijklmn")
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == plain(text)
+    assert sum(sizes) == 10_000 and max(sizes) <= 4_000
+
+
 def test_vocabulary_that_keeps_spaces_is_refused():
     folder = os.environ.get("TOKENIZER_DIR")
     if folder:
